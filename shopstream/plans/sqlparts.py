@@ -33,15 +33,19 @@ first_startups AS (
     FROM startup_log WHERE mid IS NOT NULL) WHERE rn = 1)
 """
 
-# Valid orders as the order table stores them, one per id.
-VALID_ORDERS_CTE = """
+# Order headers with their strictly parsed amount and creation time.
+CHECKED_ORDERS_CTE = """
 checked_orders AS (
   SELECT *,
     CASE WHEN regexp_full_match(total_amount, '-?[0-9]+(\\.[0-9]{0,2})?')
          THEN TRY_CAST(total_amount AS DECIMAL(18,2)) END AS amount_value,
     CASE WHEN regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
          THEN TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S') END AS created_value
-  FROM order_info),
+  FROM order_info)
+"""
+
+# Valid orders as the order table stores them, one per id (largest seq).
+VALID_ORDERS_CTE = CHECKED_ORDERS_CTE + """,
 valid_orders AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT id, province_id, user_id, order_status, create_time, amount_value AS total_amount,

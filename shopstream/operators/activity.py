@@ -136,8 +136,12 @@ def approx_dau_by_hour(startups: DataFrame, relative_error: float = 0.01) -> Dat
 
 def split_at_arrival(startups: DataFrame, cut: dt.datetime | str):
     """Split startups on ``arrival_ts`` into (seen, batch): rows arriving
-    before ``cut`` and rows arriving at or after it."""
-    cut_col = F.lit(str(cut)).cast("timestamp") if not isinstance(cut, dt.datetime) else F.lit(cut)
+    before ``cut`` and rows arriving at or after it. A ``cut`` without a zone
+    is read as UTC."""
+    moment = cut if isinstance(cut, dt.datetime) else dt.datetime.fromisoformat(str(cut))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    cut_col = F.lit(moment)
     seen = startups.where(F.col("arrival_ts") < cut_col)
     batch = startups.where(F.col("arrival_ts") >= cut_col)
     return seen, batch

@@ -181,3 +181,21 @@ SELECT {utc_date_sql('ts')} AS log_date, {utc_hour_sql('ts')} AS log_hour, count
 FROM startup_log WHERE mid IS NOT NULL GROUP BY 1, 2
 """
 
+
+
+# Final state of the active-device table kept by the startup stream.
+STREAM_DAILY_ACTIVE_SQL = f"""
+WITH {FIRST_STARTUPS_CTE}
+SELECT log_date, mid, uid, appid, area, os, ch, vs, log_hour, ts FROM first_startups
+"""
+
+BACKFILL_DAILY_ACTIVE_SQL = f"""
+WITH {FIRST_STARTUPS_CTE}
+SELECT log_date, mid, uid, appid, area, os, ch, vs, log_hour, ts FROM first_startups
+WHERE log_date BETWEEN DATE '2024-03-04' AND DATE '2024-03-10'
+"""
+
+STREAM_HOURLY_ACTIVE_SQL = f"""
+WITH {FIRST_STARTUPS_CTE}
+SELECT log_date, log_hour, count(*) AS devices FROM first_startups GROUP BY 1, 2
+"""

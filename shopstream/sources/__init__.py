@@ -4,15 +4,19 @@ from shopstream.sources.schemas import TABLE_SCHEMAS
 from shopstream.sources.sinks import (
     archive_lines,
     latest_by_key,
+    backfill_version,
     observe_counts,
+    overwrite_partitions,
     read_upserted,
     scan_day,
+    stream_version,
     upsert_by_key,
 )
 from shopstream.sources.tables import read_table, read_table_stream, table_path
 from shopstream.sources.topics import read_topic, write_topics
 
 __all__ = [
-    "TABLE_SCHEMAS", "archive_lines", "latest_by_key", "observe_counts", "read_table", "read_table_stream",
+    "TABLE_SCHEMAS", "archive_lines", "backfill_version", "latest_by_key", "observe_counts", "overwrite_partitions",
+    "stream_version", "read_table", "read_table_stream",
     "read_topic", "read_upserted", "scan_day", "table_path", "upsert_by_key", "write_topics",
 ]

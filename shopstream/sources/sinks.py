@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def upsert_by_key(df: DataFrame, path: str, batch_id: int | str, partition_by: Sequence[str] = ()) -> None:
-    """Write one batch of rows as version ``batch_id`` of the table at ``path``.
+def stream_version(batch_id: int) -> str:
+    """Version label of a micro-batch; zero-padded so text order is batch order."""
+    return f"s{int(batch_id):020d}"
 
-    Empty input writes nothing. A repeated call with the same ``batch_id``
-    replaces that batch's partitions, so replays leave the table unchanged.
+
+def backfill_version(label: str) -> str:
+    """Version label of a batch backfill; sorts before every stream batch."""
+    return f"b{label}"
+
+
+def upsert_by_key(df: DataFrame, path: str, version: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one batch of rows as ``version`` of the table at ``path``.
+
+    A repeated call with the same version replaces that version's partitions,
+    so replays leave the table unchanged.
     """
-    out = df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+    out = df.withColumn(BATCH_COLUMN, F.lit(version))
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH_COLUMN)
@@ -52,15 +62,15 @@ def read_upserted(spark: SparkSession, path: str, schema_ddl: str | None, keys:
                   order_by: Sequence[Column | str], keep: str = "max") -> DataFrame:
     """Read a table written by :func:`upsert_by_key` and merge it per key.
 
-    Later batches win ties, so a replay of an older version never overrides a
-    newer one with the same ordering value.
+    With ``keep='max'`` later versions win ties on ``order_by``; with
+    ``keep='min'`` the choice among tied rows is free, as they are copies.
     """
     reader = spark.read
     if schema_ddl:
         reader = reader.schema(schema_ddl)
     raw = reader.parquet(path)
-    batch_order = F.col(BATCH_COLUMN).cast("long")
-    merged = latest_by_key(raw, keys, [*order_by, batch_order if keep == "max" else -batch_order], keep)
+    order = [*order_by, F.col(BATCH_COLUMN)] if keep == "max" else list(order_by)
+    merged = latest_by_key(raw, keys, order, keep)
     return merged.drop(BATCH_COLUMN)
 
 
@@ -69,14 +79,21 @@ def scan_day(spark: SparkSession, path: str, date_column: str, day) -> DataFrame
     return spark.read.parquet(path).where(F.col(date_column) == F.lit(str(day)).cast("date"))
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (a derived table
+    recomputed for the partitions a batch touched)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
+
+
 def observe_counts(df: DataFrame, name: str) -> DataFrame:
     """Attach a row-count metric named ``name`` without an extra job."""
     return df.observe(name, F.count(F.lit(1)).alias("rows"))
 
 
-def archive_lines(df: DataFrame, path: str, batch_id: int | str, date_column: str = "log_date",
+def archive_lines(df: DataFrame, path: str, version: str, date_column: str = "log_date",
                   value_column: str = "value") -> None:
     """Keep raw lines in daily text folders, one file set per batch."""
-    out = df.select(F.col(date_column), F.col(value_column)).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+    out = df.select(F.col(date_column), F.col(value_column)).withColumn(BATCH_COLUMN, F.lit(version))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column, BATCH_COLUMN).text(path))

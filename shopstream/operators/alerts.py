@@ -36,9 +36,14 @@ def _is(evid: str) -> Column:
     return F.coalesce(F.col("evid") == F.lit(evid), F.lit(False))
 
 
-def distinct_device_events(events: DataFrame) -> DataFrame:
-    """Events with a device, one per delivery (``seq``)."""
-    return events.where(F.col("mid").isNotNull()).dropDuplicates(["seq"])
+EVENT_FIELDS = ["mid", "uid", "evid", "itemid", "ts", "seq"]
+
+
+def distinct_device_events(events: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Events with a device, one per delivery. Copies of a delivery are
+    equal in every column, so a hash ``distinct`` over the needed fields is
+    exact and combines map-side."""
+    return events.where(F.col("mid").isNotNull()).select(*(fields or EVENT_FIELDS)).distinct()
 
 
 def device_profiles(events: DataFrame) -> DataFrame:
@@ -67,13 +72,29 @@ def _spread_to_windows(panes: DataFrame, n: int, slide_ms: int) -> DataFrame:
                   .drop("pane", "_k"))
 
 
+def candidate_device_events(events: DataFrame, min_accounts: int) -> DataFrame:
+    """Events of devices that took coupons from at least ``min_accounts``
+    distinct accounts over the whole input.
+
+    A window's accounts are a subset of its device's, so no other device can
+    be flagged; dropping them first is exact and removes the bulk of the
+    events before de-duplication and the window copies. The device counts
+    combine partially before their shuffle.
+    """
+    devices = (events.where(_is(COUPON) & F.col("mid").isNotNull() & F.col("uid").isNotNull())
+                     .groupBy("mid").agg(F.count_distinct("uid").alias("_accounts"))
+                     .where(F.col("_accounts") >= F.lit(min_accounts)).select("mid"))
+    return events.join(devices, "mid", "left_semi")
+
+
 def flagged_windows(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, slide_s: int = DEFAULT_SLIDE_S,
                     min_accounts: int = DEFAULT_MIN_ACCOUNTS) -> DataFrame:
     """Every (device, window) meeting the rule, with its distinct coupon
     accounts and coupon events; windows hold ``start <= ts < end`` (ms)."""
     n = _panes_per_window(length_s, slide_s)
     slide_ms = slide_s * 1000
-    ev = distinct_device_events(events).withColumn("pane", F.floor(F.col("ts") / F.lit(slide_ms)))
+    ev = (distinct_device_events(candidate_device_events(events, min_accounts))
+          .withColumn("pane", F.floor(F.col("ts") / F.lit(slide_ms))))
     coupon = _is(COUPON)
     pane_stats = ev.groupBy("mid", "pane").agg(F.count_if(coupon).alias("_coupons"),
                                                F.bool_or(_is(VIEW)).alias("_viewed"))
@@ -106,22 +127,32 @@ def suppress_alerts(windows: DataFrame) -> DataFrame:
 def coupon_alerts(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, slide_s: int = DEFAULT_SLIDE_S,
                   min_accounts: int = DEFAULT_MIN_ACCOUNTS) -> DataFrame:
     """Stored alerts with their evidence: sorted distinct coupon accounts and
-    items, and every action of the window ordered by (ts, seq).
+    items, and every action of the window ordered by (ts, seq)."""
+    winners = suppress_alerts(flagged_windows(events, length_s, slide_s, min_accounts))
+    return attach_evidence(winners, events, length_s, slide_s)
+
 
-    Only the windows that survive suppression gather evidence: their panes are
-    joined back to the events on (device, pane), so each event is read for at
-    most the few alerts whose window covers it.
+def attach_evidence(winners: DataFrame, events: DataFrame, length_s: int = DEFAULT_LENGTH_S,
+                    slide_s: int = DEFAULT_SLIDE_S) -> DataFrame:
+    """Add the evidence of alerts ``(alert_id, mid, ts)`` whose window ends at
+    ``ts``: sorted distinct coupon accounts and items, and every action of the
+    window ordered by (ts, seq).
+
+    The alerts' panes are joined back to the events on (device, pane), so
+    each event is read only for the few alerts whose window covers it.
     """
     n = _panes_per_window(length_s, slide_s)
     slide_ms = slide_s * 1000
-    winners = suppress_alerts(flagged_windows(events, length_s, slide_s, min_accounts))
     needed = (winners.select("alert_id", "mid", "ts", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"))
                      .select("alert_id", "mid", "ts",
                              (F.floor((F.col("ts") - F.lit(length_s * 1000)) / F.lit(slide_ms))
                               + F.col("_k")).alias("pane")))
-    ev = (distinct_device_events(events).withColumn("pane", F.floor(F.col("ts") / F.lit(slide_ms)))
-          .select("mid", "pane", F.col("ts").alias("_ts"), "seq", "uid", "evid", "itemid"))
-    joined = needed.join(ev, ["mid", "pane"])
+    ev = (events.where(F.col("mid").isNotNull())
+                .select("mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("pane"), F.col("ts").alias("_ts"),
+                        "seq", "uid", "evid", "itemid"))
+    # Copies of a delivery join identically, so de-duplicating the joined
+    # rows is exact and touches only events inside the alerts' windows.
+    joined = needed.join(ev, ["mid", "pane"]).distinct()
     coupon = _is(COUPON)
     grouped = joined.groupBy("alert_id", "mid", "ts").agg(
         F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),

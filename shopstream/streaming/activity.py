@@ -86,7 +86,7 @@ def start_daily_active(spark: SparkSession, source: str, table_path: str, checkp
         finally:
             rows.unpersist()
 
-    return start_pipeline(firsts, write, checkpoint, trigger, "update", "daily_active")
+    return start_pipeline(firsts, write, checkpoint, trigger, "update", "daily_active", stateful=True)
 
 
 def backfill_daily_active(spark: SparkSession, source: str, table_path: str, from_day: str = "2024-03-04",

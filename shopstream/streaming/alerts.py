@@ -3,10 +3,13 @@
 Events are grouped by device into five-minute windows sliding by ten seconds
 on event time (``ts``), with a watermark; a window is evaluated only once the
 watermark closes it (append mode), because a later ``clickItem`` can still
-cancel it. Flagged windows become candidate alerts keyed by device and epoch
-minute, and the alert table keeps the latest window per key. Exact repeated
-deliveries do not change a window: accounts and items are sets, and actions
-are de-duplicated on (ts, seq).
+cancel it. The window state holds only what the rule needs, the set of coupon
+accounts and whether an item was viewed, and lives in RocksDB. Flagged
+windows become candidate alerts keyed by device and epoch minute; their
+evidence (accounts, items, actions) is gathered inside the micro-batch from
+the event table, reading only the flagged windows' time span. The alert
+table keeps the latest window per key. Exact repeated deliveries change
+nothing: accounts are a set and evidence is de-duplicated.
 
 A finite replay ends with windows the watermark has not closed yet;
 :func:`flush_open_windows` evaluates those from the input once the end of the
@@ -26,6 +29,7 @@ from shopstream.operators.alerts import (
     DEFAULT_SLIDE_S,
     VIEW,
     alert_id,
+    attach_evidence,
     coupon_alerts,
 )
 from shopstream.sources.sinks import latest_by_key, read_upserted, stream_version, upsert_by_key
@@ -36,25 +40,23 @@ ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
 DEFAULT_LATENESS = "1 minute"
 
 
-def windowed_alerts(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, slide_s: int = DEFAULT_SLIDE_S,
-                    min_accounts: int = DEFAULT_MIN_ACCOUNTS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming candidate alerts: closed windows that meet the rule."""
+def flagged_window_stream(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, slide_s: int = DEFAULT_SLIDE_S,
+                          min_accounts: int = DEFAULT_MIN_ACCOUNTS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Streaming candidate alerts ``(alert_id, mid, ts)``: closed windows that
+    meet the rule, ``ts`` being the window end in epoch ms."""
     coupon = F.coalesce(F.col("evid") == F.lit(COUPON), F.lit(False))
-    timed = (events.where(F.col("mid").isNotNull())
-                   .withColumn("event_time", F.timestamp_millis("ts"))
+    # Only coupon and view events decide a flag, so other actions never
+    # enter the window state.
+    timed = (events.where(F.col("mid").isNotNull() & F.col("evid").isin(COUPON, VIEW))
+                   .select("mid", "uid", "evid", F.timestamp_millis("ts").alias("event_time"))
                    .withWatermark("event_time", lateness))
     windows = timed.groupBy(F.window("event_time", f"{length_s} seconds", f"{slide_s} seconds").alias("w"),
                             "mid").agg(
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-        F.collect_set(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))).alias("_events"),
+        F.collect_set(F.when(coupon, F.col("uid"))).alias("_uids"),
         F.bool_or(F.coalesce(F.col("evid") == F.lit(VIEW), F.lit(False))).alias("_viewed"))
-    flagged = windows.where((F.size("uids") >= F.lit(min_accounts)) & ~F.col("_viewed"))
+    flagged = windows.where((F.size("_uids") >= F.lit(min_accounts)) & ~F.col("_viewed"))
     ts = F.unix_millis(F.col("w.end"))
-    return flagged.select(alert_id(F.col("mid"), ts).alias("alert_id"), "mid", F.array_sort("uids").alias("uids"),
-                          F.array_sort("item_ids").alias("item_ids"),
-                          F.transform(F.array_sort("_events"), lambda e: e["evid"]).alias("events"),
-                          ts.alias("ts"))
+    return flagged.select(alert_id(F.col("mid"), ts).alias("alert_id"), "mid", ts.alias("ts"))
 
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -69,17 +71,26 @@ def _store(alerts: DataFrame, table_path: str, version: str) -> None:
 def start_coupon_alerts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                         trigger: dict | None = None, length_s: int = DEFAULT_LENGTH_S,
                         slide_s: int = DEFAULT_SLIDE_S, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
-                        lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the coupon-alert job reading events from ``source``."""
+                        lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
+                        evidence_source: str | None = None) -> StreamingQuery:
+    """Start the coupon-alert job reading events from ``source``; evidence is
+    read from the event table in ``evidence_source`` (default ``source``)."""
     events = read_table_stream(spark, source, "event_log", max_files_per_trigger)
-    alerts = windowed_alerts(events, length_s, slide_s, min_accounts, lateness)
+    candidates = flagged_window_stream(events, length_s, slide_s, min_accounts, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        _store(batch, table_path, stream_version(batch_id))
-
-    return start_pipeline(alerts, write, checkpoint, trigger, "append", "coupon_alerts")
+        winners = latest_by_key(batch, ["alert_id"], ["ts"]).persist()
+        try:
+            span = winners.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+            history = read_table(spark, evidence_source or source, "event_log").where(
+                F.col("ts").between(span.lo - length_s * 1000, span.hi))
+            _store(attach_evidence(winners, history, length_s, slide_s), table_path, stream_version(batch_id))
+        finally:
+            winners.unpersist()
+
+    return start_pipeline(candidates, write, checkpoint, trigger, "append", "coupon_alerts", stateful=True)
 
 
 def flush_open_windows(spark: SparkSession, source: str, table_path: str, watermark_ms: int | None,

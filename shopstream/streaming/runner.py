@@ -13,6 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# Stateful jobs keep their state in RocksDB: off the JVM heap, spilled to
+# local disk and checkpointed incrementally, so state larger than memory
+# (sliding windows hold one row per window and device) does not fail tasks.
+STATEFUL_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # The dashboard's cadence: a micro-batch every five seconds.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 # Process everything available now, in as many batches as the source limits
@@ -22,8 +31,15 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def start_pipeline(df: DataFrame, process_batch: Callable[[DataFrame, int], None], checkpoint: str,
                    trigger: dict | None = None, output_mode: str = "update",
-                   query_name: str | None = None) -> StreamingQuery:
-    """Start ``df`` with ``process_batch`` called once per micro-batch."""
+                   query_name: str | None = None, stateful: bool = False) -> StreamingQuery:
+    """Start ``df`` with ``process_batch`` called once per micro-batch.
+
+    ``stateful`` jobs run with the RocksDB state store; the choice is kept in
+    the checkpoint, so a job must keep it across restarts.
+    """
+    if stateful:
+        for key, value in STATEFUL_CONF.items():
+            df.sparkSession.conf.set(key, value)
     writer = (df.writeStream.foreachBatch(process_batch).outputMode(output_mode)
                 .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:

@@ -219,15 +219,17 @@ def frequent_coupon_items(events: DataFrame, support: float = 0.01) -> DataFrame
                   .select("log_date", "itemid", "est_count"))
 
 
-def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: Iterable[str] = (),
-                         max_rounds: int = 100) -> DataFrame:
+def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: Iterable[str] = ()) -> DataFrame:
     """Connected components of the device-account graph of coupon events.
 
-    Min-label propagation: every device starts labelled with its own id; each
-    round an account takes the smallest label of its devices and a device the
-    smallest label of its accounts. Rounds stop when no label changes; labels
-    are checkpointed each round so lineage stays short. The ring id is the
-    smallest device id of the component.
+    Min-label propagation with pointer jumping: every device starts labelled
+    with its own id; each round an account takes the smallest label of its
+    devices, a device the smallest label of its accounts, and then the label
+    of its label (always a device of the same component, never larger). The
+    rounds repeat until no label changes, which labels every device with the
+    smallest device id of its component. Labels are checkpointed each round
+    into the shared checkpoint folder, so lineage stays short and a lost
+    executor recomputes one round at most.
     """
     checkpoint_root(spark)
     excluded = list(exclude_mids)
@@ -236,13 +238,16 @@ def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: I
         coupons = coupons.where(~F.col("mid").isin(excluded))
     edges = coupons.where(F.col("uid").isNotNull()).select("mid", "uid").distinct().checkpoint()
     labels = coupons.select("mid").distinct().select("mid", F.col("mid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         account_labels = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
         via_accounts = (edges.join(account_labels, "uid").groupBy("mid")
                              .agg(F.min("label").alias("_via")))
-        updated = (labels.join(via_accounts, "mid", "left")
-                         .select("mid", F.least("label", F.coalesce("_via", "label")).alias("label"))
-                         .checkpoint())
+        stepped = (labels.join(via_accounts, "mid", "left")
+                         .select("mid", F.least("label", F.coalesce("_via", "label")).alias("label")))
+        parents = stepped.select(F.col("mid").alias("label"), F.col("label").alias("_jump"))
+        updated = (stepped.join(parents, "label", "left")
+                          .select("mid", F.least("label", F.coalesce("_jump", "label")).alias("label"))
+                          .checkpoint())
         changed = (updated.alias("n").join(labels.alias("o"), "mid")
                           .where(F.col("n.label") < F.col("o.label")).count())
         labels = updated

@@ -7,6 +7,8 @@ streaming jobs see identical columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.sources.schemas import TABLE_SCHEMAS
@@ -25,27 +27,17 @@ def read_table_stream(spark: SparkSession, source: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an input table as a file stream with its fixed schema.
 
-    ``source`` is either a folder of Parquet files holding only this input, or
-    a folder holding ``<name>.parquet`` among other inputs; in the latter case
-    a glob filter selects it. New files added to the folder become new
-    micro-batches.
+    ``source`` is the folder holding ``<name>.parquet``. Normally that is a
+    folder of part files, and every new file becomes input of a later
+    micro-batch. A table kept as one local Parquet file is read from its
+    folder through a file-name filter instead, since a stream source needs a
+    folder.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    kind = _child_kind(spark, table_path(source, name))
-    if kind == "file":
+    path = table_path(source, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").load(source)
-    if kind == "dir":
-        return reader.load(table_path(source, name))
-    return reader.load(source)
-
-
-def _child_kind(spark: SparkSession, path_text: str) -> str | None:
-    """'file', 'dir' or None for a path, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(path_text)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return "dir" if fs.getFileStatus(path).isDirectory() else "file"
+    return reader.load(path)

@@ -110,3 +110,14 @@ def test_rings_exclude_devices(spark):
     assert got == {"d1": ("d1", 3, 2), "d2": ("d1", 3, 2), "d3": ("d1", 3, 2), "d4": ("d4", 1, 0)}
     got = {r.mid: r.ring_id for r in ops.account_device_rings(spark, _events(spark, rows), ["d2"]).collect()}
     assert got == {"d1": "d1", "d3": "d3", "d4": "d4"}
+
+
+def test_rings_converge_on_a_long_chain(spark):
+    # A chain d00 - a00 - d01 - a01 - ... - d40: one ring, found without a round limit.
+    rows = []
+    for i in range(40):
+        rows.append((f"d{i:02d}", f"a{i:02d}", "coupon", "1", 2 * i))
+        rows.append((f"d{i + 1:02d}", f"a{i:02d}", "coupon", "1", 2 * i + 1))
+    got = {r.mid: (r.ring_id, r.ring_devices, r.ring_accounts)
+           for r in ops.account_device_rings(spark, _events(spark, rows)).collect()}
+    assert len(got) == 41 and set(got.values()) == {("d00", 41, 40)}

@@ -18,13 +18,10 @@ from shopstream.functions import (
     day_range_filter,
     to_date,
     utc_date_from_millis,
-    utc_date_of_timestamp,
     utc_hour_from_millis,
 )
 from shopstream.operators.frames import hour_frame
 
-ACTIVE_COLUMNS = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts", "seq"]
-
 
 def first_startup_per_day(startups: DataFrame) -> DataFrame:
     """The earliest startup per (UTC date, device): smallest ``ts``, then
@@ -176,7 +173,3 @@ def active_day_bounds(startups: DataFrame) -> DataFrame:
     return span.select(F.explode(F.sequence(utc_date_from_millis("lo"), utc_date_from_millis("hi")))
                        .alias("day"))
 
-
-def arrival_date(col: str = "arrival_ts"):
-    """UTC date of an arrival timestamp."""
-    return utc_date_of_timestamp(col)

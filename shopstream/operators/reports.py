@@ -100,3 +100,11 @@ def day_over_day(startups: DataFrame, orders: DataFrame) -> DataFrame:
     change = F.when(F.col("prev_value") != F.lit(0.0),
                     (F.col("value") - F.col("prev_value")) / F.col("prev_value") * F.lit(100.0))
     return joined.select("day", "metric", "value", "prev_value", change.alias("change_pct"))
+
+
+def hour_maps(hourly: DataFrame, hour_col: str = "hour", value_cols: tuple[str, ...] = ("today", "yesterday"),
+              value_type: str = "double") -> DataFrame:
+    """A 24-row hourly series as one row of hour -> value maps, the response
+    form of the hourly endpoint. The series is bounded at 24 rows."""
+    return hourly.agg(*[F.map_from_entries(F.collect_list(F.struct(F.col(hour_col), F.col(c).cast(value_type))))
+                        .alias(c) for c in value_cols])

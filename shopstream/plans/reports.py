@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators import decode
+from shopstream.operators import orders as order_ops
 from shopstream.operators import reports as ops
 from shopstream.plans.alerts import WINDOWS_CTE
 from shopstream.plans.sqlparts import DEFAULT_DAY, FIRST_STARTUPS_CTE, VALID_ORDERS_CTE, utc_date_sql
@@ -100,3 +101,20 @@ SELECT l.day, l.metric, l.value, p.value AS prev_value,
   CASE WHEN p.value IS NULL OR p.value = 0 THEN NULL ELSE (l.value - p.value) / p.value * 100 END AS change_pct
 FROM long l LEFT JOIN long p ON p.metric = l.metric AND p.day = l.day - 1
 """
+
+
+HOURLY_METRICS = ("dau", "order_amount")
+
+
+def realtime_hour(spark: SparkSession, data_dir: str, metric: str, day: str = DEFAULT_DAY,
+                  as_maps: bool = False) -> DataFrame:
+    """The hourly series of ``metric`` ('dau' or 'order_amount') for a day and
+    the day before: 24 rows, or with ``as_maps`` one row of hour -> value maps.
+    Raises ``ValueError`` for any other metric."""
+    if metric == "dau":
+        hourly = ops.realtime_hour_dau(spark, _startups(spark, data_dir), day)
+    elif metric == "order_amount":
+        hourly = order_ops.order_amount_by_hour_two_days(spark, _orders(spark, data_dir), day)
+    else:
+        raise ValueError(f"unknown hourly metric {metric!r}; expected one of {HOURLY_METRICS}")
+    return ops.hour_maps(hourly) if as_maps else hourly

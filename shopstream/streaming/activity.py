@@ -23,6 +23,7 @@ from shopstream.functions import day_range_filter, utc_date_from_millis, utc_hou
 from shopstream.operators.activity import first_startup_per_day
 from shopstream.sources.sinks import (
     backfill_version,
+    observe_counts,
     overwrite_partitions,
     read_upserted,
     stream_version,
@@ -73,7 +74,9 @@ def start_daily_active(spark: SparkSession, source: str, table_path: str, checkp
                        trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
                        hourly_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the daily active-device job reading startups from ``source``."""
-    firsts = daily_first_startups(read_table_stream(spark, source, "startup_log", max_files_per_trigger), lateness)
+    startups = observe_counts(read_table_stream(spark, source, "startup_log", max_files_per_trigger),
+                              "startups_received")
+    firsts = daily_first_startups(startups, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

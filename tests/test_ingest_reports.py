@@ -77,3 +77,11 @@ def test_change_routing_drops_everything_else(spark):
                                      "op string, executed_at timestamp, row_images array<string>")
     got = sorted((r.change_id, r.pos, r.topic, r.id) for r in ops.route_changes(df).collect())
     assert got == [(1, 0, "order", "1"), (1, 1, "order", "2"), (2, 0, "order_detail", "10"), (3, 0, "user", "7")]
+
+
+def test_realtime_hour_dispatch(spark, sf_small):
+    rows = reports.realtime_hour(spark, sf_small, "dau").collect()
+    maps = reports.realtime_hour(spark, sf_small, "order_amount", as_maps=True).first()
+    assert len(rows) == 24 and len(maps.today) == 24 and len(maps.yesterday) == 24
+    with pytest.raises(ValueError):
+        reports.realtime_hour(spark, sf_small, "visits")

@@ -115,3 +115,12 @@ def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     assert sorted(spark.read.parquet(table).collect()) == before
     merged = read_upserted(spark, table, None, ["id"], ["seq"]).orderBy("id").collect()
     assert [(r.id, r.seq) for r in merged] == [("a", 11), ("b", 12)]
+
+
+def test_sale_backfill_day_range(spark, split_source, tmp_path):
+    table = str(tmp_path / "sales")
+    rows = sales.backfill_sale_detail(spark, split_source, table, "2024-03-05", "2024-03-06")
+    days = {r.dt.isoformat() for r in rows.select("dt").distinct().collect()}
+    assert days <= {"2024-03-05", "2024-03-06"}
+    full = sale_plans.backfill_sale_detail_rows(spark, split_source).where("dt BETWEEN '2024-03-05' AND '2024-03-06'")
+    _same(sales.read_sale_details(spark, table), full)

@@ -59,16 +59,20 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
 
 def read_upserted(spark: SparkSession, path: str, schema_ddl: str | None, keys: Sequence[str],
-                  order_by: Sequence[Column | str], keep: str = "max") -> DataFrame:
+                  order_by: Sequence[Column | str], keep: str = "max", where: Column | None = None) -> DataFrame:
     """Read a table written by :func:`upsert_by_key` and merge it per key.
 
     With ``keep='max'`` later versions win ties on ``order_by``; with
     ``keep='min'`` the choice among tied rows is free, as they are copies.
+    ``where`` filters the stored rows before merging; on partition columns
+    that belong to the key it prunes the scan.
     """
     reader = spark.read
     if schema_ddl:
         reader = reader.schema(schema_ddl)
     raw = reader.parquet(path)
+    if where is not None:
+        raw = raw.where(where)
     order = [*order_by, F.col(BATCH_COLUMN)] if keep == "max" else list(order_by)
     merged = latest_by_key(raw, keys, order, keep)
     return merged.drop(BATCH_COLUMN)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions import day_range_filter, utc_date_from_millis, utc_hour_from_millis
+from shopstream.functions import day_range_filter, to_date, utc_date_from_millis, utc_hour_from_millis
 from shopstream.operators.activity import first_startup_per_day
 from shopstream.sources.sinks import (
     backfill_version,
@@ -51,9 +51,12 @@ def daily_first_startups(startups: DataFrame, lateness: str = DEFAULT_LATENESS)
                         utc_hour_from_millis("_first.ts").alias("log_hour"), "_first.ts", "_first.seq")
 
 
-def read_daily_active(spark: SparkSession, table_path: str) -> DataFrame:
-    """The active-device table: per (log_date, mid) the earliest stored row."""
-    merged = read_upserted(spark, table_path, ACTIVE_DDL, ["log_date", "mid"], ["ts", "seq"], keep="min")
+def read_daily_active(spark: SparkSession, table_path: str, days=None) -> DataFrame:
+    """The active-device table: per (log_date, mid) the earliest stored row.
+    ``days`` (a list of dates) reads only those day partitions."""
+    where = None if days is None else F.col("log_date").isin([to_date(d) for d in days])
+    merged = read_upserted(spark, table_path, ACTIVE_DDL, ["log_date", "mid"], ["ts", "seq"], keep="min",
+                           where=where)
     return merged.select(*ACTIVE_COLUMNS)
 
 

@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
 
 
 def test_masks(spark):
+    # Phone numbers made up for the test.
     df = spark.createDataFrame([("13812345678",), ("12345",), (None,), ("1234567",)], "tel string")
     got = [(r[0], r[1]) for r in df.select(mask_phone_prefix("tel"), mask_phone_middle("tel")).collect()]
     assert got == [("*******5678", "138****5678"), ("*******", "123****"), (None, None), ("*******", "123****")]

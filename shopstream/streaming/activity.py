@@ -63,8 +63,12 @@ def read_daily_active(spark: SparkSession, table_path: str, days=None) -> DataFr
 def refresh_hourly_active(spark: SparkSession, table_path: str, hourly_path: str, touched: DataFrame) -> None:
     """Recount newly active devices per hour for the days in ``touched``
     (a frame with ``log_date``) and replace those days in ``hourly_path``."""
-    days = touched.select("log_date").distinct()
-    active = read_daily_active(spark, table_path).join(days, "log_date", "left_semi")
+    # A micro-batch touches a handful of days (bounded by the lateness
+    # window); naming them prunes the table scan to those partitions.
+    days = [row.log_date for row in touched.select("log_date").distinct().collect()]
+    if not days:
+        return
+    active = read_daily_active(spark, table_path, days)
     counts = active.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
     overwrite_partitions(counts, hourly_path, ["log_date"])
 

@@ -3,6 +3,7 @@ and leave their tables unchanged when restarted or replayed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -10,10 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.decode import valid_orders
 from shopstream.plans import activity as activity_plans
 from shopstream.plans import alerts as alert_plans
 from shopstream.plans import orders as order_plans
 from shopstream.plans import sales as sale_plans
+from shopstream.sources.schemas import ORDER_INFO
 from shopstream.sources.sinks import read_upserted, stream_version, upsert_by_key
 from shopstream.sources.tables import read_table
 from shopstream.streaming import activity, alerts, orders, sales, users
@@ -124,3 +127,30 @@ def test_sale_backfill_day_range(spark, split_source, tmp_path):
     assert days <= {"2024-03-05", "2024-03-06"}
     full = sale_plans.backfill_sale_detail_rows(spark, split_source).where("dt BETWEEN '2024-03-05' AND '2024-03-06'")
     _same(sales.read_sale_details(spark, table), full)
+
+
+def _order_rows(spark, rows):
+    # Order headers made up for the test: (id, total_amount, create_time, seq).
+    arrival = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc)
+    full = [{"id": i, "total_amount": a, "create_time": t, "seq": q, "consignee_tel": None, "arrival_ts": arrival}
+            for i, a, t, q in rows]
+    return spark.createDataFrame([{f.name: r.get(f.name) for f in ORDER_INFO.fields} for r in full], ORDER_INFO)
+
+
+def test_hourly_revenue_deltas(spark, tmp_path):
+    table, hourly = str(tmp_path / "orders"), str(tmp_path / "hourly")
+
+    def run(rows, batch_id):
+        stored = valid_orders(_order_rows(spark, rows), keep_transport=True)
+        version = stream_version(batch_id)
+        upsert_by_key(stored, table, version, ["create_date"])
+        upsert_by_key(orders.hourly_revenue_deltas(spark, table, stored, version), hourly, version,
+                      ["create_date"])
+
+    run([("A", "5.00", "2024-03-05 10:00:00", 1), ("B", "3.00", "2024-03-05 11:00:00", 2)], 0)
+    second = [("A", "5.00", "2024-03-05 10:00:00", 1), ("B", "4.00", "2024-03-05 12:30:00", 7),
+              ("C", "1.50", "2024-03-05 10:59:59", 3)]
+    run(second, 1)
+    run(second, 1)  # the same batch retried
+    got = sorted((r.create_hour, r.orders, r.order_amount) for r in orders.read_hourly_revenue(spark, hourly).collect())
+    assert got == [("10", 2, 6.5), ("12", 1, 4.0)]

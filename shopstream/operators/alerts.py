@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import utc_date_from_millis
+from shopstream.operators.joins import hot_keys, skew_aware_join
 from shopstream.session import checkpoint_root
 
 COUPON = "coupon"
@@ -238,10 +239,15 @@ def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: I
         coupons = coupons.where(~F.col("mid").isin(excluded))
     edges = coupons.where(F.col("uid").isNotNull()).select("mid", "uid").distinct().checkpoint()
     labels = coupons.select("mid").distinct().select("mid", F.col("mid").alias("label")).checkpoint()
+    # A shared device or account may hold a large share of the edges; its
+    # joins are spread over salted tasks. The hot keys are found once.
+    hot_devices = hot_keys(edges, "mid").checkpoint()
+    hot_accounts = hot_keys(edges, "uid").checkpoint()
     while True:
-        account_labels = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
-        via_accounts = (edges.join(account_labels, "uid").groupBy("mid")
-                             .agg(F.min("label").alias("_via")))
+        account_labels = (skew_aware_join(edges, labels, "mid", "inner", hot=hot_devices)
+                          .groupBy("uid").agg(F.min("label").alias("label")))
+        via_accounts = (skew_aware_join(edges, account_labels, "uid", "inner", hot=hot_accounts)
+                        .groupBy("mid").agg(F.min("label").alias("_via")))
         stepped = (labels.join(via_accounts, "mid", "left")
                          .select("mid", F.least("label", F.coalesce("_via", "label")).alias("label")))
         parents = stepped.select(F.col("mid").alias("label"), F.col("label").alias("_jump"))

@@ -5,9 +5,9 @@ matched on transport arrival time: a line belongs to its header when both
 arrived within a tolerance of each other. The join is an equi-join on the
 order id with a range condition, planned as a sort-merge join; order ids are
 unique on the header side, so no key is hot. Buyers are attached with a left
-join on ``user_id``; one account may place a large share of all orders, which
-adaptive execution splits into several tasks (skew-join handling) instead of
-one.
+join on ``user_id``; one account may place a large share of all orders, so
+that join spreads hot accounts over salted tasks (see
+:mod:`shopstream.operators.joins`).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import strict_date, user_age
+from shopstream.operators.joins import skew_aware_join
 from shopstream.sources.sinks import latest_by_key
 
 DEFAULT_TOLERANCE_S = 600
@@ -82,9 +83,9 @@ def enrich_sales(sales: DataFrame, users: DataFrame, date_col: str = "dt") -> Da
     """Attach gender, level and age of the current user row; a sale whose user
     is unknown keeps null attributes. Age counts whole days from birthday to
     the sale date divided by 365, truncated."""
-    u = users.select(F.col("id").alias("_uid"), F.col("gender").alias("user_gender"),
+    u = users.select(F.col("id").alias("user_id"), F.col("gender").alias("user_gender"),
                      F.col("user_level"), strict_date("birthday").alias("_birthday"))
-    joined = sales.join(u, F.col("user_id") == F.col("_uid"), "left")
+    joined = skew_aware_join(sales, u, "user_id", "left")
     return joined.withColumn("user_age", user_age(F.col("_birthday"), F.col(date_col)))
 
 

@@ -68,3 +68,18 @@ def test_band_lines_sum_to_sale_rows(spark, sf_medium):
     bands = {r.dt: r[1] for r in plans.sales_by_gender_age_band_query(spark, sf_medium)
              .groupBy("dt").agg(F.sum("lines")).collect()}
     assert per_day == bands and per_day
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from shopstream.operators.joins import hot_keys, skew_aware_join
+    # One made-up account holds half of the facts; others are cold or unknown.
+    facts = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+         .otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string"))).alias("user_id"),
+        F.col("id").alias("fact"))
+    dim = spark.createDataFrame([("hot", "F"), ("u1", "M"), ("u3", None)], "user_id string, g string")
+    assert [r._hot_key for r in hot_keys(facts, "user_id", 0.05).collect()] == ["hot"]
+    for how in ("left", "inner"):
+        got = sorted(skew_aware_join(facts, dim, "user_id", how, hot_share=0.05, salts=8).collect(), key=repr)
+        want = sorted(facts.join(dim, "user_id", how).collect(), key=repr)
+        assert got == want

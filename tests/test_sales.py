@@ -83,3 +83,15 @@ def test_skew_aware_join_equals_plain_join(spark):
         got = sorted(skew_aware_join(facts, dim, "user_id", how, hot_share=0.05, salts=8).collect(), key=repr)
         want = sorted(facts.join(dim, "user_id", how).collect(), key=repr)
         assert got == want
+
+
+def test_salted_enrichment_equals_default(spark, sf_small):
+    from shopstream.operators import decode
+    from shopstream.sources.tables import read_table
+    orders = decode.valid_orders(read_table(spark, sf_small, "order_info"), keep_transport=True)
+    lines = decode.decode_order_lines(read_table(spark, sf_small, "order_detail"))
+    users = decode.current_users(read_table(spark, sf_small, "user_info"))
+    matched = ops.match_lines(orders, lines)
+    plain = ops.enrich_sales(matched, users).select(*ops.SALE_DETAIL_COLUMNS)
+    salted = ops.enrich_sales(matched, users, hot_share=0.01).select(*ops.SALE_DETAIL_COLUMNS)
+    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)

@@ -220,7 +220,8 @@ def frequent_coupon_items(events: DataFrame, support: float = 0.01) -> DataFrame
                   .select("log_date", "itemid", "est_count"))
 
 
-def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: Iterable[str] = ()) -> DataFrame:
+def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: Iterable[str] = (),
+                         hot_share: float | None = None) -> DataFrame:
     """Connected components of the device-account graph of coupon events.
 
     Min-label propagation with pointer jumping: every device starts labelled
@@ -239,14 +240,22 @@ def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: I
         coupons = coupons.where(~F.col("mid").isin(excluded))
     edges = coupons.where(F.col("uid").isNotNull()).select("mid", "uid").distinct().checkpoint()
     labels = coupons.select("mid").distinct().select("mid", F.col("mid").alias("label")).checkpoint()
-    # A shared device or account may hold a large share of the edges; its
-    # joins are spread over salted tasks. The hot keys are found once.
-    hot_devices = hot_keys(edges, "mid").checkpoint()
-    hot_accounts = hot_keys(edges, "uid").checkpoint()
+    # A shared device or account may hold a large share of the edges. With
+    # ``hot_share`` set, such keys are found once and their joins spread over
+    # salted tasks; with None, adaptive execution splits skewed partitions.
+    if hot_share is None:
+        def join_on(facts: DataFrame, dim: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+            return facts.join(dim, key)
+        hot_devices = hot_accounts = None
+    else:
+        def join_on(facts: DataFrame, dim: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+            return skew_aware_join(facts, dim, key, "inner", hot=hot)
+        hot_devices = hot_keys(edges, "mid", hot_share).checkpoint()
+        hot_accounts = hot_keys(edges, "uid", hot_share).checkpoint()
     while True:
-        account_labels = (skew_aware_join(edges, labels, "mid", "inner", hot=hot_devices)
+        account_labels = (join_on(edges, labels, "mid", hot_devices)
                           .groupBy("uid").agg(F.min("label").alias("label")))
-        via_accounts = (skew_aware_join(edges, account_labels, "uid", "inner", hot=hot_accounts)
+        via_accounts = (join_on(edges, account_labels, "uid", hot_accounts)
                         .groupBy("mid").agg(F.min("label").alias("_via")))
         stepped = (labels.join(via_accounts, "mid", "left")
                          .select("mid", F.least("label", F.coalesce("_via", "label")).alias("label")))

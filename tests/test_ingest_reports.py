@@ -85,3 +85,19 @@ def test_realtime_hour_dispatch(spark, sf_small):
     assert len(rows) == 24 and len(maps.today) == 24 and len(maps.yesterday) == 24
     with pytest.raises(ValueError):
         reports.realtime_hour(spark, sf_small, "visits")
+
+
+def test_topic_round_trip(spark, sf_small, tmp_path):
+    from shopstream.sources.schemas import EVENT_LOG
+    from shopstream.sources.tables import read_table
+    from shopstream.sources.topics import read_topic, write_topics
+    routed = ops.stamp_and_route_logs(read_table(spark, sf_small, "log_lines"))
+    target = str(tmp_path / "topics")
+    write_topics(routed, target, "s00000000000000000000")
+    stream = read_topic(spark, "event", EVENT_LOG, options={"path": target})
+    query = (stream.writeStream.format("memory").queryName("event_topic_round_trip")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted((r.mid, r.uid, r.evid, r.ts) for r in spark.table("event_topic_round_trip").collect())
+    want = sorted((r.mid, r.uid, r.evid, r.ts) for r in routed.where("topic = 'event'").collect())
+    assert got == want and got

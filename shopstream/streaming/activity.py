@@ -79,7 +79,8 @@ def read_hourly_active(spark: SparkSession, hourly_path: str) -> DataFrame:
 
 def start_daily_active(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
-                       hourly_path: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       hourly_path: str | None = None, max_files_per_trigger: int | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Start the daily active-device job reading startups from ``source``."""
     startups = observe_counts(read_table_stream(spark, source, "startup_log", max_files_per_trigger),
                               "startups_received")
@@ -96,7 +97,8 @@ def start_daily_active(spark: SparkSession, source: str, table_path: str, checkp
         finally:
             rows.unpersist()
 
-    return start_pipeline(firsts, write, checkpoint, trigger, "update", "daily_active", stateful=True)
+    return start_pipeline(firsts, write, checkpoint, trigger, "update", "daily_active",
+                          stateful=True, state_partitions=state_partitions)
 
 
 def backfill_daily_active(spark: SparkSession, source: str, table_path: str, from_day: str = "2024-03-04",

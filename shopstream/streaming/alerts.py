@@ -72,7 +72,8 @@ def start_coupon_alerts(spark: SparkSession, source: str, table_path: str, check
                         trigger: dict | None = None, length_s: int = DEFAULT_LENGTH_S,
                         slide_s: int = DEFAULT_SLIDE_S, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
                         lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
-                        evidence_source: str | None = None) -> StreamingQuery:
+                        evidence_source: str | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Start the coupon-alert job reading events from ``source``; evidence is
     read from the event table in ``evidence_source`` (default ``source``)."""
     events = read_table_stream(spark, source, "event_log", max_files_per_trigger)
@@ -90,7 +91,8 @@ def start_coupon_alerts(spark: SparkSession, source: str, table_path: str, check
         finally:
             winners.unpersist()
 
-    return start_pipeline(candidates, write, checkpoint, trigger, "append", "coupon_alerts", stateful=True)
+    return start_pipeline(candidates, write, checkpoint, trigger, "append", "coupon_alerts",
+                          stateful=True, state_partitions=state_partitions)
 
 
 def flush_open_windows(spark: SparkSession, source: str, table_path: str, watermark_ms: int | None,

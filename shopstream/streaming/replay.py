@@ -21,11 +21,18 @@ from shopstream.streaming.runner import AVAILABLE_NOW, last_watermark_ms, run_to
 ACTIVE_OUTPUT = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts"]
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State stores for a replay: one per core of the cluster, so a one-off
+    run does not open a store per shuffle partition of a large default."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _daily_active_run(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
     work = fresh_work_dir(spark, "daily-active")
     table, hourly = f"{work}/active_devices", f"{work}/hourly_active"
     query = activity.start_daily_active(spark, data_dir, table, f"{work}/checkpoint", AVAILABLE_NOW,
-                                        hourly_path=hourly, max_files_per_trigger=max_files_per_trigger)
+                                        hourly_path=hourly, max_files_per_trigger=max_files_per_trigger,
+                                        state_partitions=_state_partitions(spark))
     run_to_completion(query)
     # Startups later than the lateness bound never reach the stream's state;
     # a backfill over the input's whole span takes them in.
@@ -93,7 +100,7 @@ def stream_sale_detail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     users_table = _users_run(spark, data_dir, work)
     table = f"{work}/sale_detail"
     run_to_completion(sales.start_sale_detail(spark, data_dir, users_table, table, f"{work}/checkpoint",
-                                              AVAILABLE_NOW))
+                                              AVAILABLE_NOW, state_partitions=_state_partitions(spark)))
     return sales.read_sale_details(spark, table)
 
 
@@ -109,7 +116,7 @@ def coupon_alert_job_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "alerts")
     table = f"{work}/alerts"
     query = run_to_completion(alerts.start_coupon_alerts(spark, data_dir, table, f"{work}/checkpoint",
-                                                         AVAILABLE_NOW))
+                                                         AVAILABLE_NOW, state_partitions=_state_partitions(spark)))
     last_batch = (query.lastProgress or {}).get("batchId", 0)
     alerts.flush_open_windows(spark, data_dir, table, last_watermark_ms(query), last_batch + 1)
     return alerts.read_alerts(spark, table)

@@ -31,15 +31,32 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def start_pipeline(df: DataFrame, process_batch: Callable[[DataFrame, int], None], checkpoint: str,
                    trigger: dict | None = None, output_mode: str = "update",
-                   query_name: str | None = None, stateful: bool = False) -> StreamingQuery:
+                   query_name: str | None = None, stateful: bool = False,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Start ``df`` with ``process_batch`` called once per micro-batch.
 
     ``stateful`` jobs run with the RocksDB state store; the choice is kept in
-    the checkpoint, so a job must keep it across restarts.
+    the checkpoint, so a job must keep it across restarts. ``state_partitions``
+    sets the number of shuffle partitions, and so of state stores, for this
+    query only (a query copies the session settings when it starts, and a
+    restart keeps the count recorded in its checkpoint); by default the
+    session's setting applies.
     """
+    spark = df.sparkSession
     if stateful:
         for key, value in STATEFUL_CONF.items():
-            df.sparkSession.conf.set(key, value)
+            spark.conf.set(key, value)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start(df, process_batch, checkpoint, trigger, output_mode, query_name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(df: DataFrame, process_batch: Callable[[DataFrame, int], None], checkpoint: str,
+           trigger: dict | None, output_mode: str, query_name: str | None) -> StreamingQuery:
     writer = (df.writeStream.foreachBatch(process_batch).outputMode(output_mode)
                 .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:

@@ -84,3 +84,12 @@ def test_response_shape(spark, sf_medium):
     assert row.total > 0 and len(row.detail) == min(10, row.total)
     assert [s.title for s in row.stat] == ["gender", "age"]
     assert [d.rank for d in row.detail] == list(range(1, len(row.detail) + 1))
+
+
+def test_deep_pages_use_distributed_rank(spark, monkeypatch):
+    sales = _sales(spark, 25)
+    shallow = [r.order_detail_id for p in (1, 2, 3) for r in ops.paginate(sales, "2024-03-05", "phone", p, 10).collect()]
+    monkeypatch.setattr(ops, "TOP_K_PAGE_LIMIT", 5)
+    deep = [(r.rank, r.order_detail_id) for p in (1, 2, 3)
+            for r in ops.paginate(sales, "2024-03-05", "phone", p, 10).orderBy("rank").collect()]
+    assert [d[1] for d in deep] == shallow and [d[0] for d in deep] == list(range(1, 26))

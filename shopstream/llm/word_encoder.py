@@ -35,6 +35,7 @@ class WordEncoder:
             self.opens_word[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
         else:
             (self.separator_id,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.marks = dict(zip(",.", self._ids([",", "."])))
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -59,10 +60,20 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """The ids of words that the young generation lacks; it gets them too."""
         found = {w: self.old[w] for w in words if w in self.old}
-        unknown = list(words.difference(found))
+        # A comma or full stop after letters is a token of its own, so the word before it may be known.
+        marked = [w for w in words.difference(found) if w[-1:] in self.marks and w[:-1].isalpha()]
+        words = words.difference(found, marked)
+        for word in marked:
+            stem = word[:-1]
+            if (ids := self.young.get(stem) or self.old.get(stem)) is not None:
+                found[stem] = ids
+            else:
+                words.add(stem)
+        unknown = list(words)
         for at in range(0, len(unknown), JOINED_WORDS):
             part = unknown[at : at + JOINED_WORDS]
             found.update(zip(part, self._split(part)))
+        found.update({w: found[w[:-1]] + self.marks[w[-1]] for w in marked})
         if len(self.young) > CACHED_WORDS:
             self.old, self.young = self.young, {}
         self.young.update(found)

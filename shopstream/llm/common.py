@@ -74,3 +74,19 @@ def running_start(df: DataFrame, count: str, groups: list[str], order: str) -> D
 
     before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumn("start", F.coalesce(F.sum(count).over(before), F.lit(0)).cast("long"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rebatch rows that are sorted by ``key`` so that no key's rows are split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        cut = int((keys != keys[-1]).sum())
+        if cut or (held and held[-1][key][-1].as_py() != keys[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)

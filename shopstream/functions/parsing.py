@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Written forms accepted as plain numbers, dates and times.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-PLAIN_INTEGER_PATTERN = r"^-?[0-9]+$"
-PLAIN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+PLAIN_INTEGER_PATTERN = r"^-?[0-9]+\z"
+PLAIN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -48,6 +48,14 @@ def strict_datetime(text: str | Column) -> Column:
     return F.when(c.rlike(PLAIN_DATETIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def one_json_value(text: str | Column) -> Column:
+    """Whether a text is exactly one JSON value. The parser stops after the first value, so the text is also read
+    inside an array and inside an object, which text after the value breaks."""
+    c = _col(text)
+    inside = [F.concat(F.lit(a), c, F.lit(b)) for a, b in (("[", "]"), ('{"value":', "}"))]
+    return F.coalesce(F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull(), F.lit(False))
+
+
 def wall_date(text: str | Column) -> Column:
     """Date part of a valid ``yyyy-MM-dd HH:mm:ss`` text, read as wall time."""
     return F.substring(_col(text), 1, 10).cast("date")

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC display, adaptive execution with skew-join
-# splitting, and dynamic partition overwrite for idempotent table writes.
+# splitting, dynamic partition overwrite for idempotent table writes, and JSON
+# objects with repeated keys, of which the last one counts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -60,7 +60,7 @@ def test_routing_and_rejects(spark):
     assert json.loads(routed[3].value) == {"type": "event", "ts": stamp, "pgid": 3}
     assert routed[9].uid == "中"
     rejects = {r.line_id: r.reason for r in ops.collector_rejects(df).collect()}
-    assert rejects == {5: "unparsable", 6: "empty_body", 7: "null_body", 8: "unparsable"}
+    assert rejects == {5: "unparsable", 6: "empty", 7: "null", 8: "unparsable"}
 
 
 def test_change_routing_drops_everything_else(spark):

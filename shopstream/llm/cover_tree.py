@@ -20,9 +20,10 @@ from shopstream.llm.common import embeddings, map_arrow, stored
 from shopstream.llm.components import connected_components, join_labels
 
 RADII = (1.0, 0.5, 0.25)
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 5120
 #: Pivots that the driver gets at most; more vectors make larger shards.
 MOST_PIVOTS = 4096
+SKETCHED = 16  # components that the first comparison of balls looks at
 PAIRS_AT_ONCE = 1 << 18
 SLACK = 1e-5  # for rounding in single precision; exact cosines decide
 
@@ -44,6 +45,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
+def sketch(units: np.ndarray) -> np.ndarray:
+    """The first components and the length of the rest. Products of sketches are never below those of the vectors."""
+    head = units[:, :SKETCHED]
+    return np.column_stack([head, np.sqrt(np.maximum(0, 1 - (head * head).sum(axis=1)))]).astype(np.float32)
+
+
 def far(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances between unit vectors."""
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
@@ -127,11 +134,19 @@ def near_pairs(x: dict, y: dict, cosine: float) -> Iterator[tuple[np.ndarray, np
                 yield from below(level + 1, u[near], v[near])
 
     (_, cu, ru), (_, cv, rv) = x["levels"][0], y["levels"][0]
-    for at in range(0, len(cu), 1024):  # the largest balls: every pair of centres, as a matrix product
-        part = slice(at, at + 1024)
-        near = far(x["unit"][cu[part]], y["unit"][cv]) <= ru[part, None] + rv[None] + reach
-        a, b = np.nonzero(near)
-        yield from below(1, a + at, b)
+    # The largest balls: every pair of centres, as matrix products. Most balls are single points; they are compared
+    # apart from the others, since one bound does for all of them.
+    sketch_u, sketch_v = sketch(x["unit"][cu]), sketch(y["unit"][cv])
+    for rows in (np.flatnonzero(ru <= SLACK), np.flatnonzero(ru > SLACK)):
+        for columns in (np.flatnonzero(rv <= SLACK), np.flatnonzero(rv > SLACK)):
+            for at in range(0, len(rows) if len(columns) else 0, 1024):
+                part = rows[at : at + 1024]
+                bound = 1 - (ru[part].max() + rv[columns].max() + reach + SLACK) ** 2 / 2
+                hit = np.flatnonzero(sketch_u[part] @ sketch_v[columns].T >= bound)
+                a, b = part[hit // len(columns)], columns[hit % len(columns)]
+                dots = np.einsum("ij,ij->i", x["unit"][cu[a]], y["unit"][cv[b]])
+                near = np.sqrt(np.maximum(0, 2 - 2 * dots)) <= ru[a] + rv[b] + reach
+                yield from below(1, a[near], b[near])
 
 
 def links_between(x: dict, y: dict, cosine: float, same: bool) -> dict:
@@ -171,10 +186,10 @@ def near_links(distinct: DataFrame, cosine: float) -> DataFrame:
     def grow(table: pa.Table) -> pa.Table:
         vectors = matrix(table["vector"])
         order, levels = build_tree(unit(vectors))
-        tree = {"vectors": vectors[order].astype(np.float32), "unit": unit(vectors[order]), "levels": levels}
+        tree = {"vectors": vectors[order].astype(np.float32), "levels": levels}
         tree |= {k: table[name].to_numpy()[order] for k, name in (("ids", "id"), ("weights", "weight"))}
         pivot = centres.value[table["shard"][0].as_py()]
-        radius = float(far(tree["unit"], pivot[None]).max())
+        radius = float(far(unit(vectors), pivot[None]).max())
         return pa.table({"shard": table["shard"][:1], "radius": [radius], "tree": [pickle.dumps(tree)]})
 
     dealt = map_arrow(distinct, deal, "shard int, id long, vector array<float>, weight long")
@@ -187,8 +202,10 @@ def near_links(distinct: DataFrame, cosine: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for row in batch.to_pylist():
-                x = pickle.loads(row["x"])
-                yield links_between(x, pickle.loads(row["y"]), cosine, row["a"] == row["b"])
+                x, y = pickle.loads(row["x"]), pickle.loads(row["y"])
+                for tree in (x, y):
+                    tree["unit"] = unit(tree["vectors"].astype(float))
+                yield links_between(x, y, cosine, row["a"] == row["b"])
 
     pairs = spark.createDataFrame(meet, "a int, b int")
     both = pairs.join(trees.select(F.col("shard").alias("a"), F.col("tree").alias("x")), "a")

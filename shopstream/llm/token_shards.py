@@ -164,10 +164,10 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 "ids": [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())],
             }
 
-    # One row per part, so the running sum stays small.
+    # One row per part: there are at most as many as shuffle partitions, so this is small to sum and to broadcast.
     parts = running_start(shards.groupBy("part").agg(F.sum("n_ids").alias("n")), "n", [], "part").drop("n")
     rows = map_arrow(shards, decode, "part int, doc_id long, place long, ids binary")
-    return rows.join(parts, "part").select("doc_id", (F.col("start") + F.col("place")).alias("start"), "ids")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("place")).alias("start"), "ids")
 
 
 def token_shards_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,9 @@ from shopstream.llm.common import embeddings, map_arrow, stored
 from shopstream.llm.components import connected_components, join_labels
 
 RADII = (1.0, 0.5, 0.25)
-SHARD_VECTORS = 5120
+SHARD_VECTORS = 4096
 #: Pivots that the driver gets at most; more vectors make larger shards.
 MOST_PIVOTS = 4096
-SKETCHED = 16  # components that the first comparison of balls looks at
 PAIRS_AT_ONCE = 1 << 18
 SLACK = 1e-5  # for rounding in single precision; exact cosines decide
 
@@ -45,12 +44,6 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def sketch(units: np.ndarray) -> np.ndarray:
-    """The first components and the length of the rest. Products of sketches are never below those of the vectors."""
-    head = units[:, :SKETCHED]
-    return np.column_stack([head, np.sqrt(np.maximum(0, 1 - (head * head).sum(axis=1)))]).astype(np.float32)
-
-
 def far(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances between unit vectors."""
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
@@ -136,13 +129,12 @@ def near_pairs(x: dict, y: dict, cosine: float) -> Iterator[tuple[np.ndarray, np
     (_, cu, ru), (_, cv, rv) = x["levels"][0], y["levels"][0]
     # The largest balls: every pair of centres, as matrix products. Most balls are single points; they are compared
     # apart from the others, since one bound does for all of them.
-    sketch_u, sketch_v = sketch(x["unit"][cu]), sketch(y["unit"][cv])
     for rows in (np.flatnonzero(ru <= SLACK), np.flatnonzero(ru > SLACK)):
         for columns in (np.flatnonzero(rv <= SLACK), np.flatnonzero(rv > SLACK)):
             for at in range(0, len(rows) if len(columns) else 0, 1024):
                 part = rows[at : at + 1024]
-                bound = 1 - (ru[part].max() + rv[columns].max() + reach + SLACK) ** 2 / 2
-                hit = np.flatnonzero(sketch_u[part] @ sketch_v[columns].T >= bound)
+                bound = 1 - (ru[part].max() + rv[columns].max() + reach) ** 2 / 2 - SLACK
+                hit = np.flatnonzero(x["unit"][cu[part]] @ y["unit"][cv[columns]].T >= bound)
                 a, b = part[hit // len(columns)], columns[hit % len(columns)]
                 dots = np.einsum("ij,ij->i", x["unit"][cu[a]], y["unit"][cv[b]])
                 near = np.sqrt(np.maximum(0, 2 - 2 * dots)) <= ru[a] + rv[b] + reach

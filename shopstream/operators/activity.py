@@ -28,8 +28,8 @@ def first_startup_per_day(startups: DataFrame) -> DataFrame:
     smallest ``seq``. Copies tie and are equal, so repeats need no separate
     de-duplication; the result does not depend on row order.
 
-    Planned as ``min_by`` in a hash aggregate (partial, then final), not as a
-    sorted window, so no task sorts a whole device's history.
+    Planned as a grouped ``min_by`` (partial, then final), not as a window,
+    so no task holds a whole device's history.
     """
     rows = (startups.where(F.col("mid").isNotNull())
                     .withColumn("log_date", utc_date_from_millis("ts")))
@@ -50,10 +50,18 @@ def dau_total(startups: DataFrame, day) -> DataFrame:
                     .agg(F.count_distinct("mid").alias("dau")))
 
 
+def first_active_hours(startups: DataFrame) -> DataFrame:
+    """The hour of each device's earliest startup per UTC date. Needs only
+    ``mid`` and ``ts``, in a hash aggregate."""
+    rows = startups.where(F.col("mid").isNotNull()).select("mid", "ts", utc_date_from_millis("ts").alias("log_date"))
+    first = rows.groupBy("log_date", "mid").agg(F.min("ts").alias("_first"))
+    return first.select("log_date", "mid", utc_hour_from_millis("_first").alias("log_hour"))
+
+
 def dau_by_hour(startups: DataFrame, day) -> DataFrame:
     """Devices per hour of their first startup on ``day``; empty hours omitted.
     The counts sum to :func:`dau_total` of the same day."""
-    first = first_startup_per_day(startups.where(day_range_filter("ts", day)))
+    first = first_active_hours(startups.where(day_range_filter("ts", day)))
     return first.groupBy("log_hour").agg(F.count("*").alias("dau"))
 
 
@@ -173,3 +181,20 @@ def active_day_bounds(startups: DataFrame) -> DataFrame:
     return span.select(F.explode(F.sequence(utc_date_from_millis("lo"), utc_date_from_millis("hi")))
                        .alias("day"))
 
+
+
+def retention_by_cohort(startups: DataFrame, after_days: tuple[int, ...] = (1, 3, 7)) -> DataFrame:
+    """Per day on which devices were first seen: how many, and the share of
+    them with a startup exactly 1, 3 and 7 days later; null when that day lies
+    after the input's last one. A device's days are few, so they are kept as a
+    set with the device."""
+    rows = startups.where(F.col("mid").isNotNull()).select("mid", utc_date_from_millis("ts").alias("_day"))
+    last = rows.agg(F.max("_day")).scalar()
+    devices = rows.groupBy("mid").agg(F.min("_day").alias("first_day"), F.collect_set("_day").alias("_days"))
+    cohorts = devices.groupBy("first_day").agg(
+        F.count("*").alias("new_devices"),
+        *[F.count_if(F.array_contains("_days", F.date_add("first_day", n))).alias(f"_back_{n}") for n in after_days])
+    return cohorts.withColumn("_last", last).select(
+        "first_day", "new_devices",
+        *[F.when(F.date_add("first_day", n) <= F.col("_last"), F.col(f"_back_{n}") / F.col("new_devices"))
+           .alias(f"day_{n}") for n in after_days])

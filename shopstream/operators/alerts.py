@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import utc_date_from_millis
-from shopstream.operators.joins import hot_keys, skew_aware_join
+from shopstream.operators.joins import splittable_join
 from shopstream.session import checkpoint_root
 
 COUPON = "coupon"
@@ -85,7 +85,7 @@ def candidate_device_events(events: DataFrame, min_accounts: int) -> DataFrame:
     devices = (events.where(_is(COUPON) & F.col("mid").isNotNull() & F.col("uid").isNotNull())
                      .groupBy("mid").agg(F.count_distinct("uid").alias("_accounts"))
                      .where(F.col("_accounts") >= F.lit(min_accounts)).select("mid"))
-    return events.join(devices, "mid", "left_semi")
+    return splittable_join(events, devices, "mid", "left_semi")
 
 
 def flagged_windows(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, slide_s: int = DEFAULT_SLIDE_S,
@@ -177,6 +177,16 @@ def alerts_by_area_day(alerts: DataFrame, areas: DataFrame) -> DataFrame:
         F.count("*").alias("alerts"), F.count_distinct("mid").alias("devices"))
 
 
+def accounts_on_several_devices(alerts: DataFrame, min_devices: int = 2) -> DataFrame:
+    """Accounts listed in one UTC day's alerts of at least ``min_devices``
+    devices, with those devices and the number of alerts."""
+    listed = alerts.select(utc_date_from_millis("ts").alias("alert_date"), F.explode("uids").alias("uid"), "mid")
+    per_account = listed.groupBy("alert_date", "uid").agg(
+        F.array_sort(F.collect_set("mid")).alias("mids"), F.count("*").alias("alerts"))
+    return per_account.where(F.size("mids") >= min_devices).select(
+        "alert_date", "uid", F.size("mids").cast("long").alias("devices"), "mids", "alerts")
+
+
 def device_account_sharing(events: DataFrame, startups: DataFrame, min_accounts: int = 3) -> DataFrame:
     """Devices used by at least ``min_accounts`` accounts on a day, across
     both logs, with their coupon events and startups that day."""
@@ -220,8 +230,7 @@ def frequent_coupon_items(events: DataFrame, support: float = 0.01) -> DataFrame
                   .select("log_date", "itemid", "est_count"))
 
 
-def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: Iterable[str] = (),
-                         hot_share: float | None = None) -> DataFrame:
+def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: Iterable[str] = ()) -> DataFrame:
     """Connected components of the device-account graph of coupon events.
 
     Min-label propagation with pointer jumping: every device starts labelled
@@ -240,27 +249,15 @@ def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: I
         coupons = coupons.where(~F.col("mid").isin(excluded))
     edges = coupons.where(F.col("uid").isNotNull()).select("mid", "uid").distinct().checkpoint()
     labels = coupons.select("mid").distinct().select("mid", F.col("mid").alias("label")).checkpoint()
-    # A shared device or account may hold a large share of the edges. With
-    # ``hot_share`` set, such keys are found once and their joins spread over
-    # salted tasks; with None, adaptive execution splits skewed partitions.
-    if hot_share is None:
-        def join_on(facts: DataFrame, dim: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-            return facts.join(dim, key)
-        hot_devices = hot_accounts = None
-    else:
-        def join_on(facts: DataFrame, dim: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-            return skew_aware_join(facts, dim, key, "inner", hot=hot)
-        hot_devices = hot_keys(edges, "mid", hot_share).checkpoint()
-        hot_accounts = hot_keys(edges, "uid", hot_share).checkpoint()
     while True:
-        account_labels = (join_on(edges, labels, "mid", hot_devices)
+        account_labels = (splittable_join(edges, labels, "mid", "inner")
                           .groupBy("uid").agg(F.min("label").alias("label")))
-        via_accounts = (join_on(edges, account_labels, "uid", hot_accounts)
+        via_accounts = (splittable_join(edges, account_labels, "uid", "inner")
                         .groupBy("mid").agg(F.min("label").alias("_via")))
         stepped = (labels.join(via_accounts, "mid", "left")
                          .select("mid", F.least("label", F.coalesce("_via", "label")).alias("label")))
         parents = stepped.select(F.col("mid").alias("label"), F.col("label").alias("_jump"))
-        updated = (stepped.join(parents, "label", "left")
+        updated = (splittable_join(stepped, parents, "label")
                           .select("mid", F.least("label", F.coalesce("_jump", "label")).alias("label"))
                           .checkpoint())
         changed = (updated.alias("n").join(labels.alias("o"), "mid")
@@ -268,10 +265,10 @@ def account_device_rings(spark: SparkSession, events: DataFrame, exclude_mids: I
         labels = updated
         if changed == 0:
             break
-    account_labels = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
+    account_labels = splittable_join(edges, labels, "mid", "inner").groupBy("uid").agg(F.min("label").alias("label"))
     ring_devices = labels.groupBy("label").agg(F.count("*").alias("ring_devices"))
     ring_accounts = account_labels.groupBy("label").agg(F.count("*").alias("ring_accounts"))
     sizes = ring_devices.join(ring_accounts, "label", "left")
-    return (labels.join(sizes, "label")
+    return (splittable_join(labels, sizes, "label", "inner")
                   .select("mid", F.col("label").alias("ring_id"), "ring_devices",
                           F.coalesce("ring_accounts", F.lit(0)).cast("long").alias("ring_accounts")))

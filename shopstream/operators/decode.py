@@ -8,6 +8,9 @@ every column, so keeping any one row per identity is exact, and a hash
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from shopstream.functions import (
     plain_int,
     strict_date,
     strict_datetime,
+    to_date,
     utc_date_from_millis,
     utc_hour_from_millis,
     wall_date,
@@ -85,6 +89,25 @@ def valid_orders(orders: DataFrame, keep_transport: bool = True) -> DataFrame:
     return out.select(*cols)
 
 
+def order_facts(orders: DataFrame, columns: Sequence[str], first_day=None, last_day=None) -> DataFrame:
+    """Valid orders, one per ``id``, with only ``columns`` and their creation
+    date and hour; ``total_amount`` is typed.
+
+    An order header is published once, when it is inserted, so rows with an
+    equal id are copies. The days (inclusive) can therefore be cut, as a text
+    range that reaches the scan, and the copies dropped by a hash aggregate
+    over the few columns.
+    """
+    if first_day is not None:
+        end = to_date(last_day or first_day) + dt.timedelta(days=1)
+        orders = orders.where((F.col("create_time") >= str(to_date(first_day))) & (F.col("create_time") < str(end)))
+    valid = check_orders(orders).where(F.col("reason").isNull())
+    typed = {"total_amount": F.col("_amount"), "create_date": wall_date("create_time"),
+             "create_hour": wall_hour("create_time")}
+    names = list(dict.fromkeys(["id", *columns, "create_date", "create_hour"]))
+    return valid.select(*[typed.get(c, F.col(c)).alias(c) for c in names]).distinct()
+
+
 def order_rejects(orders: DataFrame) -> DataFrame:
     """Order messages that cannot be stored, one per distinct ``seq``, with the
     first failing reason and the raw values that failed."""

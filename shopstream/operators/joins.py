@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A fact-to-dimension join shuffles both sides on the key, so every fact row of
-one key lands in one task: a reseller account placing a third of all orders
-would make one task do a third of the work. :func:`skew_aware_join` finds
-such hot keys first and spreads their fact rows over ``salts`` tasks, each
-joined to a copy of the key's dimension rows.
+A join on a key shuffles both sides on it, so every row of one key lands in
+one task: a reseller account placing a third of all orders would make one
+task do a third of the work. Adaptive execution splits such a partition at
+run time, but only when both sides were shuffled for this very join. A side
+that is already grouped by the key is not shuffled again, and then nothing is
+split. :func:`splittable_join` makes sure that both sides are.
 """
 
 from __future__ import annotations
@@ -12,44 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.001
-DEFAULT_SALTS = 32
 
+def splittable_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``facts`` to ``dim`` on their common column ``key``, so that rows
+    of a hot key can be split over tasks. ``how`` is 'left', 'inner',
+    'left_semi' or 'left_anti'; the result equals the plain join.
 
-def hot_keys(facts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``hot_share`` of the fact rows.
-
-    Per-key counts combine map-side; the total is a scalar subquery. At most
-    ``1 / hot_share`` keys can qualify, so the result has a proven size
-    bound and may be broadcast.
-    """
-    total = facts.agg(F.count("*")).scalar()
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
-    return counts.where(F.col("_n") > total * F.lit(hot_share)).select(F.col(key).alias("_hot_key"))
-
-
-def skew_aware_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    hot_share: float = DEFAULT_HOT_SHARE, salts: int = DEFAULT_SALTS,
-                    hot: DataFrame | None = None) -> DataFrame:
-    """Join ``facts`` to ``dim`` on ``key`` (``dim`` renamed so its key column
-    is also called ``key``) with hot keys split over ``salts`` tasks.
-
-    ``how`` is 'left' or 'inner'. Cold keys take the ordinary join path, which
-    the planner may still broadcast when the dimension is small; hot keys
-    join on (key, salt), the fact row's salt being a hash of its content and
-    the dimension rows copied once per salt. The result equals the plain
-    join. ``hot`` may pass keys found earlier by :func:`hot_keys`, when the
-    same facts are joined repeatedly.
+    The join condition also names a hash of the key. It changes no match, but
+    no earlier grouping on ``key`` alone covers it, so both sides get a
+    shuffle of their own, and so does a later grouping on ``key``, which then
+    combines partially first.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot if hot is not None else hot_keys(facts, key, hot_share))
-    is_hot = F.col(key) == F.col("_hot_key")
-    cold_facts = facts.join(hot, is_hot, "left_anti")
-    hot_facts = facts.join(hot, is_hot, "left_semi")
-    cold = cold_facts.join(dim, key, how)
-    salted_facts = hot_facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)))
-    salted_dim = (dim.join(hot, is_hot, "left_semi")
-                     .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    hot_joined = salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
-    return cold.unionByName(hot_joined)
+    hashed = "_key_hash"
+    return facts.withColumn(hashed, F.xxhash64(key)).join(
+        dim.withColumn(hashed, F.xxhash64(key)), [key, hashed], how).drop(hashed)

@@ -14,15 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.session import checkpoint_root
+
 
 def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number rows from 1 by ``order``, which must be a total order (end it
-    with a unique column). Distributed: no task holds more than its range."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    with a unique column). Distributed: no task holds more than its range.
+
+    The numbered ranges are checkpointed in the shared folder. Range bounds
+    come from a sample and partitions may be merged at run time, so row
+    positions and partition sizes only fit together when both are read from
+    the same stored rows.
+    """
+    checkpoint_root(df.sparkSession)
     part = F.spark_partition_id()
-    positioned = (ordered.withColumn("_pid", part)
-                         .withColumn("_pos", F.monotonically_increasing_id()
-                                     - F.shiftleft(part.cast("long"), 33) + F.lit(1)))
+    positioned = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_pid", part)
+                    .withColumn("_pos", F.monotonically_increasing_id()
+                                - F.shiftleft(part.cast("long"), 33) + F.lit(1))
+                    .checkpoint())
     counts = positioned.groupBy("_pid").agg(F.max("_pos").alias("_n"))
     # One row per partition: a bounded frame, so an unpartitioned running sum
     # over it is cheap.
@@ -31,14 +41,3 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     ranked = positioned.join(F.broadcast(offsets), "_pid")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("int")) \
         .drop("_pid", "_pos", "_offset")
-
-
-def top_n(df: DataFrame, order: Sequence[Column], n: int, offset: int = 0, rank_col: str = "rank") -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + n`` by ``order`` with their rank.
-
-    Planned as a per-partition top-k followed by one merge of at most
-    ``offset + n`` rows per partition; meant for reports and pages whose size
-    is the point of the query.
-    """
-    page = df.orderBy(*order).offset(offset).limit(n) if offset else df.orderBy(*order).limit(n)
-    return page.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))

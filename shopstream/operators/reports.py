@@ -46,7 +46,7 @@ def realtime_hour_dau(spark: SparkSession, startups: DataFrame, day) -> DataFram
     Only the two days' startups are read (a literal range on ``ts``)."""
     today = to_date(day)
     yesterday = today - dt.timedelta(days=1)
-    first = act.first_startup_per_day(startups.where(day_range_filter("ts", yesterday, today)))
+    first = act.first_active_hours(startups.where(day_range_filter("ts", yesterday, today)))
     hourly = first.groupBy(F.col("log_hour").alias("hour")).agg(
         F.count_if(F.col("log_date") == F.lit(today)).alias("today"),
         F.count_if(F.col("log_date") == F.lit(yesterday)).alias("yesterday"))

@@ -6,8 +6,8 @@ arrived within a tolerance of each other. The join is an equi-join on the
 order id with a range condition, planned as a sort-merge join; order ids are
 unique on the header side, so no key is hot. Buyers are attached with a left
 join on ``user_id``; one account may place a large share of all orders, and
-the skewed join partitions are split at run time by adaptive execution, or up
-front by salting (see :mod:`shopstream.operators.joins`).
+the skewed join partitions are split at run time by adaptive execution (see
+:mod:`shopstream.operators.joins`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import strict_date, user_age
-from shopstream.operators.joins import skew_aware_join
+from shopstream.operators.joins import splittable_join
 from shopstream.sources.sinks import latest_by_key
 
 DEFAULT_TOLERANCE_S = 600
@@ -79,24 +79,17 @@ def match_lines(orders: DataFrame, lines: DataFrame, tolerance_s: int = DEFAULT_
     return ln.join(o, cond, "inner")
 
 
-def enrich_sales(sales: DataFrame, users: DataFrame, date_col: str = "dt",
-                 hot_share: float | None = None) -> DataFrame:
+def enrich_sales(sales: DataFrame, users: DataFrame, date_col: str = "dt") -> DataFrame:
     """Attach gender, level and age of the current user row; a sale whose user
     is unknown keeps null attributes. Age counts whole days from birthday to
     the sale date divided by 365, truncated.
 
-    By default this is a plain left join, whose skewed partitions (one buyer
-    with a large share of the sales) adaptive execution splits at run time.
-    With ``hot_share`` set, buyers above that share are found up front and
-    spread over salted tasks instead (:func:`skew_aware_join`), at the cost
-    of one extra pass over ``sales``.
+    One buyer may hold a large share of the sales; the join leaves such a
+    partition for adaptive execution to split.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("gender").alias("user_gender"),
                      F.col("user_level"), strict_date("birthday").alias("_birthday"))
-    if hot_share is None:
-        joined = sales.join(u, "user_id", "left")
-    else:
-        joined = skew_aware_join(sales, u, "user_id", "left", hot_share=hot_share)
+    joined = splittable_join(sales, u, "user_id")
     return joined.withColumn("user_age", user_age(F.col("_birthday"), F.col(date_col)))
 
 

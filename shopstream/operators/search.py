@@ -3,8 +3,8 @@ and facets.
 
 A line matches when its product-name tokens include every keyword token.
 Corpus statistics (document count, mean length, per-token document counts)
-are scalar subqueries: each is one small aggregate evaluated once and inlined
-into the scoring expression, so scoring needs no join against the corpus.
+come from one aggregate over the day, used as a scalar subquery, so scoring
+needs no join against the corpus.
 """
 
 from __future__ import annotations
@@ -13,15 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import contains_all_tokens, keyword_tokens, share_pct, to_date, tokens
-from shopstream.operators.ranking import rank_rows, top_n
+from shopstream.operators.ranking import rank_rows
 from shopstream.operators.sales import SALE_DETAIL_COLUMNS
 
 BM25_K1 = 1.2
 BM25_B = 0.75
-# Pages deeper than this many rows are cut from a distributed ranking rather
-# than from a per-partition top-k.
-TOP_K_PAGE_LIMIT = 10_000
-
 
 def day_sales(sales: DataFrame, day) -> DataFrame:
     """Sale details of one day (``dt``), with their name tokens."""
@@ -39,27 +35,21 @@ def bm25_scored_hits(sales: DataFrame, day, keyword: str | None,
                      k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
     """Keyword hits with a BM25 ``score`` over the day's named sale details."""
     q = keyword_tokens(keyword)
+    terms = sales.sparkSession.range(1).select(q).first()[0]  # the keyword's few tokens as plain values
     docs = day_sales(sales, day).where(F.col("sku_name").isNotNull())
-    n_docs = docs.agg(F.count("*").cast("double")).scalar()
-    avgdl = docs.agg(F.avg(F.size("_tokens")).cast("double")).scalar()
-    doc_freq = (docs.select(F.explode(F.array_intersect(F.array_distinct("_tokens"), q)).alias("t"))
-                    .groupBy("t").agg(F.count("*").cast("double").alias("n"))
-                    .agg(F.map_from_entries(F.collect_list(F.struct("t", "n")))).scalar())
-    dl = F.size("_tokens").cast("double")
-
-    def term(acc: Column, t: Column) -> Column:
-        n_t = F.coalesce(F.element_at(F.col("_doc_freq"), t), F.lit(0.0))
-        idf = F.log(F.lit(1.0) + (F.col("_n_docs") - n_t + F.lit(0.5)) / (n_t + F.lit(0.5)))
-        f = F.size(F.filter("_tokens", lambda x: x == t)).cast("double")
-        norm = f + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * dl / F.col("_avgdl"))
-        return acc + idf * f * F.lit(k1 + 1.0) / norm
-
-    # Subquery values are bound to columns first: higher-order functions may
-    # reference columns but not subqueries.
-    hits = (docs.where(contains_all_tokens("_tokens", q))
-                .withColumn("_n_docs", n_docs).withColumn("_avgdl", avgdl).withColumn("_doc_freq", doc_freq))
-    return (hits.withColumn("score", F.aggregate(q, F.lit(0.0), term))
-                .drop("_n_docs", "_avgdl", "_doc_freq"))
+    stats = docs.agg(F.struct(
+        F.count("*").cast("double").alias("docs"), F.avg(F.size("_tokens")).alias("mean_length"),
+        *[F.count_if(F.array_contains("_tokens", t)).cast("double").alias(f"with_{i}")
+          for i, t in enumerate(terms)])).scalar()
+    score = F.lit(0.0)
+    for i, t in enumerate(terms):
+        n_t = F.col(f"_stats.with_{i}")
+        idf = F.log(F.lit(1.0) + (F.col("_stats.docs") - n_t + F.lit(0.5)) / (n_t + F.lit(0.5)))
+        f = (F.size("_tokens") - F.size(F.array_remove("_tokens", t))).cast("double")
+        length = F.size("_tokens").cast("double") / F.col("_stats.mean_length")
+        score += idf * f * F.lit(k1 + 1.0) / (f + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * length))
+    hits = docs.where(contains_all_tokens("_tokens", q)).withColumn("_stats", stats)
+    return hits.withColumn("score", score).drop("_stats")
 
 
 def relevance_order() -> list[Column]:
@@ -78,13 +68,9 @@ def paginate(sales: DataFrame, day, keyword: str | None, page: int = 1, size: in
     empty. Raises ``ValueError`` for a page or size below 1."""
     if page < 1 or size < 1:
         raise ValueError(f"page and size must be at least 1, got page={page}, size={size}")
-    scored = bm25_scored_hits(sales, day, keyword)
     first = (page - 1) * size
-    if first + size <= TOP_K_PAGE_LIMIT:
-        rows = top_n(scored, relevance_order(), size, first)
-    else:
-        rows = rank_rows(scored, relevance_order()).where(
-            (F.col("rank") > F.lit(first)) & (F.col("rank") <= F.lit(first + size)))
+    ranked = rank_rows(bm25_scored_hits(sales, day, keyword), relevance_order())
+    rows = ranked.where((F.col("rank") > F.lit(first)) & (F.col("rank") <= F.lit(first + size)))
     return rows.select("rank", *SALE_DETAIL_COLUMNS)
 
 

@@ -199,3 +199,21 @@ STREAM_HOURLY_ACTIVE_SQL = f"""
 WITH {FIRST_STARTUPS_CTE}
 SELECT log_date, log_hour, count(*) AS devices FROM first_startups GROUP BY 1, 2
 """
+
+
+def device_retention_by_cohort_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new devices that are active again 1, 3 and 7 days later."""
+    logs = [read_table(spark, data_dir, name) for name in ("startup_history", "startup_log")]
+    return act.retention_by_cohort(logs[0].select("mid", "ts").unionByName(logs[1].select("mid", "ts")))
+
+
+DEVICE_RETENTION_BY_COHORT_SQL = f"""
+WITH days AS (SELECT DISTINCT mid, {utc_date_sql('ts')} AS d
+              FROM (SELECT mid, ts FROM startup_history UNION ALL SELECT mid, ts FROM startup_log)
+              WHERE mid IS NOT NULL),
+firsts AS (SELECT mid, min(d) AS first_day FROM days GROUP BY mid)
+SELECT first_day, count(DISTINCT mid) AS new_devices, {', '.join(
+    f"CASE WHEN first_day + {n} <= (SELECT max(d) FROM days) "
+    f"THEN count(*) FILTER (WHERE d = first_day + {n}) / count(DISTINCT mid) END AS day_{n}" for n in (1, 3, 7))}
+FROM firsts JOIN days USING (mid) GROUP BY first_day
+"""

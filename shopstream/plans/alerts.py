@@ -88,6 +88,20 @@ GROUP BY s.alert_id, s.mid, s.ts
 """
 
 
+def coupon_alert_accounts_query(spark: SparkSession, data_dir: str, min_devices: int = 2) -> DataFrame:
+    """Accounts in one day's alerts of several devices."""
+    return ops.accounts_on_several_devices(ops.coupon_alerts(_events(spark, data_dir)), min_devices)
+
+
+COUPON_ALERT_ACCOUNTS_SQL = f"""
+WITH alerts AS ({COUPON_ALERTS_SQL}),
+listed AS (SELECT {utc_date_sql('ts')} AS alert_date, unnest(uids) AS uid, mid FROM alerts)
+SELECT alert_date, uid, count(DISTINCT mid) AS devices, list_sort(list_distinct(list(mid))) AS mids,
+  count(*) AS alerts
+FROM listed GROUP BY 1, 2 HAVING count(DISTINCT mid) >= 2
+"""
+
+
 def alerts_by_area_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and alerting devices per device area and day."""
     events = _events(spark, data_dir)

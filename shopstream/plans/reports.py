@@ -18,13 +18,13 @@ def _startups(spark, data_dir):
     return read_table(spark, data_dir, "startup_log")
 
 
-def _orders(spark, data_dir):
-    return decode.valid_orders(read_table(spark, data_dir, "order_info"), keep_transport=False)
+def _orders(spark, data_dir, day=None):
+    return decode.order_facts(read_table(spark, data_dir, "order_info"), ["total_amount"], day)
 
 
 def realtime_total_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Active devices, new devices and order value of one day, three rows."""
-    return ops.realtime_total(_startups(spark, data_dir), _orders(spark, data_dir), day)
+    return ops.realtime_total(_startups(spark, data_dir), _orders(spark, data_dir, day), day)
 
 
 REALTIME_TOTAL_SQL = f"""

@@ -26,10 +26,11 @@ def _users(spark, data_dir):
 
 
 def sale_detail_rows(spark: SparkSession, data_dir: str, tolerance_s: int = ops.DEFAULT_TOLERANCE_S,
-                     matched: bool = True) -> DataFrame:
+                     matched: bool = True, day=None) -> DataFrame:
     """The sale-detail table over the whole input, as the streaming join
-    produces it (``matched``), or the rows it misses (``matched=False``)."""
-    orders = decode.valid_orders(_orders(spark, data_dir), keep_transport=True)
+    produces it (``matched``), or the rows it misses (``matched=False``);
+    with ``day``, only the sales of that day."""
+    orders = decode.order_facts(_orders(spark, data_dir), ["order_status", "create_time", "user_id", "arrival_ts"], day)
     lines = decode.decode_order_lines(_lines(spark, data_dir))
     users = decode.current_users(_users(spark, data_dir))
     return ops.sale_details(orders, lines, users, tolerance_s, matched)
@@ -148,7 +149,7 @@ WHERE abs(epoch_us(l.arrival_ts) - epoch_us(h.arrival_ts)) <= 600000000
 
 def enrich_with_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order with its buyer's gender, level and age."""
-    orders = decode.valid_orders(_orders(spark, data_dir), keep_transport=False)
+    orders = decode.order_facts(_orders(spark, data_dir), ["user_id"])
     return ops.enrich_orders(orders, decode.current_users(_users(spark, data_dir)))
 
 
@@ -192,7 +193,7 @@ FROM lines l LEFT JOIN headers h ON h.id = l.order_id GROUP BY 1, 2
 
 def sku_sales_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and line value per order day and SKU."""
-    orders = decode.valid_orders(_orders(spark, data_dir), keep_transport=False)
+    orders = decode.order_facts(_orders(spark, data_dir), [])
     return ops.sku_sales_by_day(orders, decode.decode_order_lines(_lines(spark, data_dir)))
 
 

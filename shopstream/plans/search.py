@@ -20,14 +20,14 @@ DEFAULT_KEYWORD = "phone"
 SQL_TOKEN_PATTERN = r"\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+"
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sale_detail_rows(spark, data_dir)
+def _sales(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    return sale_detail_rows(spark, data_dir, day=day)
 
 
 def match_keyword_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                         keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """A day's sale details whose product name holds every keyword token."""
-    return ops.keyword_hits(_sales(spark, data_dir), day, keyword).select("order_detail_id", "sku_name")
+    return ops.keyword_hits(_sales(spark, data_dir, day), day, keyword).select("order_detail_id", "sku_name")
 
 
 def _search_sql(body: str, keyword: str = DEFAULT_KEYWORD) -> str:
@@ -58,7 +58,7 @@ MATCH_KEYWORD_SQL = _search_sql("SELECT order_detail_id, sku_name FROM hits")
 def rank_by_relevance_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                             keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Every hit with its BM25 score and rank."""
-    return ops.rank_by_relevance(_sales(spark, data_dir), day, keyword)
+    return ops.rank_by_relevance(_sales(spark, data_dir, day), day, keyword)
 
 
 RANK_BY_RELEVANCE_SQL = _search_sql("SELECT * FROM ranked")
@@ -67,7 +67,7 @@ RANK_BY_RELEVANCE_SQL = _search_sql("SELECT * FROM ranked")
 def paginate_hits_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                         keyword: str = DEFAULT_KEYWORD, page: int = 1, size: int = 10) -> DataFrame:
     """One page of ranked hits with all sale-detail columns."""
-    return ops.paginate(_sales(spark, data_dir), day, keyword, page, size)
+    return ops.paginate(_sales(spark, data_dir, day), day, keyword, page, size)
 
 
 PAGINATE_HITS_SQL = _search_sql("""
@@ -80,7 +80,7 @@ FROM ranked r JOIN hits h USING (order_detail_id) WHERE r.rank BETWEEN 1 AND 10
 def hit_total_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                     keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Number of a day's sale-detail lines matching the keyword."""
-    return ops.hit_total(ops.keyword_hits(_sales(spark, data_dir), day, keyword))
+    return ops.hit_total(ops.keyword_hits(_sales(spark, data_dir, day), day, keyword))
 
 
 HIT_TOTAL_SQL = _search_sql("SELECT count(*) AS total FROM hits")
@@ -89,7 +89,7 @@ HIT_TOTAL_SQL = _search_sql("SELECT count(*) AS total FROM hits")
 def gender_facet_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                        keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hits per buyer gender, the two most frequent."""
-    return ops.gender_facet(ops.keyword_hits(_sales(spark, data_dir), day, keyword))
+    return ops.gender_facet(ops.keyword_hits(_sales(spark, data_dir, day), day, keyword))
 
 
 GENDER_FACET_SQL = _search_sql("""
@@ -101,7 +101,7 @@ ORDER BY hits DESC, user_gender LIMIT 2
 def age_facet_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                     keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hits per buyer age, the 120 most frequent."""
-    return ops.age_facet(ops.keyword_hits(_sales(spark, data_dir), day, keyword))
+    return ops.age_facet(ops.keyword_hits(_sales(spark, data_dir, day), day, keyword))
 
 
 AGE_FACET_SQL = _search_sql("""
@@ -113,7 +113,7 @@ ORDER BY hits DESC, user_age LIMIT 120
 def sale_detail_search_stats_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                                    keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hit total with gender and age-band shares."""
-    return ops.search_stats(ops.keyword_hits(_sales(spark, data_dir), day, keyword))
+    return ops.search_stats(ops.keyword_hits(_sales(spark, data_dir, day), day, keyword))
 
 
 def _pct(cond: str) -> str:
@@ -132,4 +132,4 @@ FROM hits
 def sale_detail_search_query(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                              keyword: str = DEFAULT_KEYWORD, page: int = 1, size: int = 10) -> DataFrame:
     """The nested search response: total, share statistics and one page."""
-    return ops.search_response(_sales(spark, data_dir), day, keyword, page, size)
+    return ops.search_response(_sales(spark, data_dir, day), day, keyword, page, size)

@@ -52,6 +52,7 @@ PROVINCES = T.StructType(_fields("id name region_name area_code"))
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "startup_log": STARTUP_LOG,
+    "startup_history": STARTUP_LOG,
     "event_log": EVENT_LOG,
     "log_lines": LOG_LINES,
     "change_log": CHANGE_LOG,
@@ -60,7 +61,3 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "user_info": USER_INFO,
     "provinces": PROVINCES,
 }
-
-# Output schema of the sale-detail table.
-SALE_DETAIL_COLUMNS = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
-                       "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt"]

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["startup_log", "event_log", "log_lines", "change_log", "order_info", "order_detail", "user_info",
+TABLES = ["startup_log", "startup_history", "event_log", "log_lines", "change_log", "order_info", "order_detail", "user_info",
           "provinces"]
 
 

@@ -64,19 +64,23 @@ def join_order_lines(headers: DataFrame, lines: DataFrame, tolerance_s: int = DE
 
 
 def match_lines(orders: DataFrame, lines: DataFrame, tolerance_s: int = DEFAULT_TOLERANCE_S,
-                matched: bool = True) -> DataFrame:
+                matched: bool | None = True) -> DataFrame:
     """Lines joined to their stored order: those within the tolerance
-    (``matched``) or those whose header exists but arrived further apart.
+    (``matched``), those whose header exists but arrived further apart, or,
+    with None, both, told apart by ``_near``.
 
     ``orders`` are stored orders with ``arrival_ts``; ``lines`` decoded lines.
     """
     o = orders.select(F.col("id").alias("_oid"), "order_status", "create_time", "user_id",
-                      F.col("create_date").alias("dt"), F.col("arrival_ts").alias("_o_arrival"))
+                      F.col("create_date").alias("dt"), F.col("arrival_ts").alias("_o_arrival"),
+                      *([F.col("seq").alias("_order_seq")] if matched is None else []))
     ln = lines.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
                       F.col("order_price").alias("sku_price"), F.col("arrival_ts").alias("_l_arrival"))
     near = within_tolerance("_l_arrival", "_o_arrival", tolerance_s)
-    cond = (F.col("order_id") == F.col("_oid")) & (near if matched else ~near)
-    return ln.join(o, cond, "inner")
+    same_order = F.col("order_id") == F.col("_oid")
+    if matched is None:
+        return ln.join(o, same_order, "inner").withColumn("_near", near)
+    return ln.join(o, same_order & (near if matched else ~near), "inner")
 
 
 def enrich_sales(sales: DataFrame, users: DataFrame, date_col: str = "dt") -> DataFrame:
@@ -101,6 +105,29 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame,
     return enrich_sales(joined, users).select(*SALE_DETAIL_COLUMNS)
 
 
+def with_buyer_at_storage(sales: DataFrame, user_versions: DataFrame) -> DataFrame:
+    """Sale details with the buyer attributes known when they were stored: the
+    newest user version that had arrived by ``stored_at``."""
+    versions = user_versions.select(F.col("id").alias("user_id"), "gender", "user_level", "birthday", "seq",
+                                    F.col("arrival_ts").alias("_known_at"))
+    known = (splittable_join(sales.select("order_detail_id", "user_id", "stored_at"), versions, "user_id", "inner")
+             .where(F.col("_known_at") <= F.col("stored_at")).groupBy("order_detail_id")
+             .agg(F.max_by(F.struct("gender", "user_level", "birthday"), "seq").alias("_user")))
+    birthday = strict_date("_user.birthday")
+    return sales.join(known, "order_detail_id", "left").select(
+        *sales.columns, F.col("_user.gender").alias("user_gender"), F.col("_user.user_level").alias("user_level"),
+        user_age(birthday, F.col("dt")).alias("user_age"))
+
+
+def stale_buyers(stored: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored sale details whose gender, level or age differs from the current
+    user row, brought up to date, with the stored values as ``old_*``."""
+    attributes = {"user_gender": "old_gender", "user_level": "old_level", "user_age": "old_age"}
+    current = enrich_sales(stored.withColumnsRenamed(attributes), users)
+    same = [F.col(new).eqNullSafe(F.col(old)) for new, old in attributes.items()]
+    return current.where(~(same[0] & same[1] & same[2]))
+
+
 def enrich_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Every stored order with its buyer's gender, level and age at the
     creation date; unknown users give nulls."""

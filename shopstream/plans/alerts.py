@@ -88,6 +88,11 @@ GROUP BY s.alert_id, s.mid, s.ts
 """
 
 
+BACKFILL_COUPON_ALERTS_SQL = f"""
+SELECT * FROM ({COUPON_ALERTS_SQL}) WHERE {utc_date_sql('ts')} BETWEEN DATE '2024-03-04' AND DATE '2024-03-10'
+"""
+
+
 def coupon_alert_accounts_query(spark: SparkSession, data_dir: str, min_devices: int = 2) -> DataFrame:
     """Accounts in one day's alerts of several devices."""
     return ops.accounts_on_several_devices(ops.coupon_alerts(_events(spark, data_dir)), min_devices)

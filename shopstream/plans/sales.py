@@ -70,6 +70,25 @@ SALE_DETAIL_SQL = _sale_detail_sql("abs(epoch_us(l.arrival_ts) - epoch_us(o.arri
 BACKFILL_SALE_DETAIL_SQL = _sale_detail_sql("abs(epoch_us(l.arrival_ts) - epoch_us(o.arrival_ts)) > 600000000")
 
 
+# Sale details whose buyer attributes changed since the later of header and line arrived.
+REFRESH_SALE_BUYERS_SQL = f"""
+WITH sd AS ({SALE_DETAIL_SQL}),
+arrived AS (SELECT l.id AS order_detail_id, max(greatest(l.arrival_ts, o.arrival_ts)) AS stored_at
+            FROM order_detail l JOIN order_info o ON o.id = l.order_id GROUP BY 1),
+known AS (SELECT sd.order_detail_id, arg_max(struct_pack(g := u.gender, l := u.user_level, b := u.birthday), u.seq) AS k
+          FROM sd JOIN arrived USING (order_detail_id) JOIN user_info u ON u.id = sd.user_id
+          WHERE u.arrival_ts <= stored_at GROUP BY 1),
+both_versions AS (
+  SELECT sd.order_detail_id, user_id, dt, k.g AS old_gender, k.l AS old_level,
+    CAST(floor(datediff('day', CASE WHEN regexp_full_match(k.b, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                    THEN TRY_CAST(k.b AS DATE) END, dt) / 365.0) AS INTEGER) AS old_age,
+    user_gender, user_level, user_age
+  FROM sd LEFT JOIN known USING (order_detail_id))
+SELECT * FROM both_versions WHERE old_gender IS DISTINCT FROM user_gender
+  OR old_level IS DISTINCT FROM user_level OR old_age IS DISTINCT FROM user_age
+"""
+
+
 def backfill_sale_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale details of lines whose header exists but arrived over 600 s apart."""
     return sale_detail_rows(spark, data_dir, matched=False)

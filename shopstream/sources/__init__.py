@@ -8,7 +8,7 @@ from shopstream.sources.sinks import (
     observe_counts,
     overwrite_partitions,
     read_upserted,
-    scan_day,
+    replace_days,
     stream_version,
     upsert_by_key,
 )
@@ -18,5 +18,5 @@ from shopstream.sources.topics import read_topic, write_topics
 __all__ = [
     "TABLE_SCHEMAS", "archive_lines", "backfill_version", "latest_by_key", "observe_counts", "overwrite_partitions",
     "stream_version", "read_table", "read_table_stream",
-    "read_topic", "read_upserted", "scan_day", "table_path", "upsert_by_key", "write_topics",
+    "read_topic", "read_upserted", "replace_days", "table_path", "upsert_by_key", "write_topics",
 ]

@@ -11,11 +11,16 @@ plain files.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions import to_date
+from shopstream.session import checkpoint_root
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -29,6 +34,12 @@ def backfill_version(label: str) -> str:
     return f"b{label}"
 
 
+def refresh_version() -> str:
+    """Version label of a correction of stored rows; sorts after every stream
+    batch and every earlier correction."""
+    return f"u{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+
+
 def upsert_by_key(df: DataFrame, path: str, version: str, partition_by: Sequence[str] = ()) -> None:
     """Write one batch of rows as ``version`` of the table at ``path``.
 
@@ -58,7 +69,20 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def read_upserted(spark: SparkSession, path: str, schema_ddl: str | None, keys: Sequence[str],
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every stored version of every row of a table, with the columns of
+    ``schema`` and the version. A table that nothing was written to yet, or
+    that holds no row, is empty."""
+    full = f"{schema}, {BATCH_COLUMN} string"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+
+
+def read_upserted(spark: SparkSession, path: str, schema: str, keys: Sequence[str],
                   order_by: Sequence[Column | str], keep: str = "max", where: Column | None = None) -> DataFrame:
     """Read a table written by :func:`upsert_by_key` and merge it per key.
 
@@ -67,10 +91,7 @@ def read_upserted(spark: SparkSession, path: str, schema_ddl: str | None, keys:
     ``where`` filters the stored rows before merging; on partition columns
     that belong to the key it prunes the scan.
     """
-    reader = spark.read
-    if schema_ddl:
-        reader = reader.schema(schema_ddl)
-    raw = reader.parquet(path)
+    raw = stored_rows(spark, path, schema)
     if where is not None:
         raw = raw.where(where)
     order = [*order_by, F.col(BATCH_COLUMN)] if keep == "max" else list(order_by)
@@ -78,9 +99,26 @@ def read_upserted(spark: SparkSession, path: str, schema_ddl: str | None, keys:
     return merged.drop(BATCH_COLUMN)
 
 
-def scan_day(spark: SparkSession, path: str, date_column: str, day) -> DataFrame:
-    """Read one day of a date-partitioned table; the filter prunes partitions."""
-    return spark.read.parquet(path).where(F.col(date_column) == F.lit(str(day)).cast("date"))
+def days_between(first_day, last_day) -> list[dt.date]:
+    """The dates from ``first_day`` to ``last_day``, both included."""
+    first, last = to_date(first_day), to_date(last_day)
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+
+
+def replace_days(df: DataFrame, path: str, date_column: str, days: Sequence[dt.date], version: str) -> DataFrame:
+    """Make ``df`` the only stored version of ``days`` in a table partitioned
+    by ``date_column``; a day without rows becomes empty and other days stay.
+
+    Each day is one overwrite of its partition. The rows are computed once,
+    into the checkpoint folder, and returned from there.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.where(F.col(date_column).isin(list(days))).checkpoint()
+    for day in days:
+        (rows.where(F.col(date_column) == F.lit(day)).drop(date_column).withColumn(BATCH_COLUMN, F.lit(version))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(BATCH_COLUMN).parquet(f"{path}/{date_column}={day}"))
+    return rows
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -23,9 +23,11 @@ from shopstream.functions import day_range_filter, to_date, utc_date_from_millis
 from shopstream.operators.activity import first_startup_per_day
 from shopstream.sources.sinks import (
     backfill_version,
+    days_between,
     observe_counts,
     overwrite_partitions,
     read_upserted,
+    replace_days,
     stream_version,
     upsert_by_key,
 )
@@ -34,7 +36,7 @@ from shopstream.streaming.runner import start_pipeline
 
 ACTIVE_COLUMNS = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts", "seq"]
 ACTIVE_DDL = ("log_date date, mid string, uid string, appid string, area string, os string, ch string, "
-              "vs string, log_hour string, ts bigint, seq bigint, batch_id string")
+              "vs string, log_hour string, ts bigint, seq bigint")
 DEFAULT_LATENESS = "1 day"
 
 
@@ -60,14 +62,9 @@ def read_daily_active(spark: SparkSession, table_path: str, days=None) -> DataFr
     return merged.select(*ACTIVE_COLUMNS)
 
 
-def refresh_hourly_active(spark: SparkSession, table_path: str, hourly_path: str, touched: DataFrame) -> None:
-    """Recount newly active devices per hour for the days in ``touched``
-    (a frame with ``log_date``) and replace those days in ``hourly_path``."""
-    # A micro-batch touches a handful of days (bounded by the lateness
-    # window); naming them prunes the table scan to those partitions.
-    days = [row.log_date for row in touched.select("log_date").distinct().collect()]
-    if not days:
-        return
+def refresh_hourly_active(spark: SparkSession, table_path: str, hourly_path: str, days: list) -> None:
+    """Recount newly active devices per hour of ``days`` and replace those
+    days in ``hourly_path``."""
     active = read_daily_active(spark, table_path, days)
     counts = active.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
     overwrite_partitions(counts, hourly_path, ["log_date"])
@@ -77,7 +74,7 @@ def read_hourly_active(spark: SparkSession, hourly_path: str) -> DataFrame:
     return spark.read.parquet(hourly_path).select("log_date", "log_hour", "devices")
 
 
-def start_daily_active(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+def start_daily_active(spark: SparkSession, source: str | DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None = None, lateness: str = DEFAULT_LATENESS,
                        hourly_path: str | None = None, max_files_per_trigger: int | None = None,
                        state_partitions: int | None = None) -> StreamingQuery:
@@ -93,7 +90,9 @@ def start_daily_active(spark: SparkSession, source: str, table_path: str, checkp
         try:
             upsert_by_key(rows, table_path, stream_version(batch_id), ["log_date"])
             if hourly_path:
-                refresh_hourly_active(spark, table_path, hourly_path, rows)
+                # A micro-batch touches a handful of days, bounded by the lateness.
+                days = [row.log_date for row in rows.select("log_date").distinct().collect()]
+                refresh_hourly_active(spark, table_path, hourly_path, days)
         finally:
             rows.unpersist()
 
@@ -104,12 +103,13 @@ def start_daily_active(spark: SparkSession, source: str, table_path: str, checkp
 def backfill_daily_active(spark: SparkSession, source: str, table_path: str, from_day: str = "2024-03-04",
                           to_day: str = "2024-03-10", hourly_path: str | None = None) -> DataFrame:
     """Recompute the active-device rows of ``from_day``..``to_day`` (inclusive)
-    from every startup in ``source`` and store them as the backfill version of
-    those day partitions; other days are untouched. Returns the rows written.
+    from every startup in ``source`` and replace those days in the table;
+    other days are untouched. Returns the rows written.
     """
+    days = days_between(from_day, to_day)
     startups = read_table(spark, source, "startup_log").where(day_range_filter("ts", from_day, to_day))
-    rows = first_startup_per_day(startups).select(*ACTIVE_COLUMNS)
-    upsert_by_key(rows, table_path, backfill_version(f"{from_day}_{to_day}"), ["log_date"])
+    rows = replace_days(first_startup_per_day(startups).select(*ACTIVE_COLUMNS), table_path, "log_date", days,
+                        backfill_version("backfill"))
     if hourly_path:
-        refresh_hourly_active(spark, table_path, hourly_path, rows)
+        refresh_hourly_active(spark, table_path, hourly_path, days)
     return rows.drop("seq")

@@ -11,6 +11,9 @@ the event table, reading only the flagged windows' time span. The alert
 table keeps the latest window per key. Exact repeated deliveries change
 nothing: accounts are a set and evidence is de-duplicated.
 
+The watermark drops events that arrive later than the lateness bound;
+:func:`backfill_coupon_alerts` recomputes whole days from all events.
+
 A finite replay ends with windows the watermark has not closed yet;
 :func:`flush_open_windows` evaluates those from the input once the end of the
 input is known, the way a final watermark at infinity would.
@@ -22,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions import day_start_millis, utc_date_from_millis
+from shopstream.functions.time import MS_PER_DAY
 from shopstream.operators.alerts import (
     COUPON,
     DEFAULT_LENGTH_S,
@@ -32,11 +37,21 @@ from shopstream.operators.alerts import (
     attach_evidence,
     coupon_alerts,
 )
-from shopstream.sources.sinks import latest_by_key, read_upserted, stream_version, upsert_by_key
+from shopstream.sources.sinks import (
+    backfill_version,
+    days_between,
+    latest_by_key,
+    read_upserted,
+    replace_days,
+    stream_version,
+    upsert_by_key,
+)
 from shopstream.sources.tables import read_table, read_table_stream
 from shopstream.streaming.runner import start_pipeline
 
 ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
+ALERT_SCHEMA = ("alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, "
+                "ts bigint, alert_date date")
 DEFAULT_LATENESS = "1 minute"
 
 
@@ -61,11 +76,31 @@ def flagged_window_stream(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, s
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
     """The alert table: per alert id the candidate with the largest ``ts``."""
-    return read_upserted(spark, table_path, None, ["alert_id"], ["ts"]).select(*ALERT_COLUMNS)
+    return read_upserted(spark, table_path, ALERT_SCHEMA, ["alert_id"], ["ts"]).select(*ALERT_COLUMNS)
+
+
+def _dated(alerts: DataFrame) -> DataFrame:
+    return alerts.select(*ALERT_COLUMNS, utc_date_from_millis("ts").alias("alert_date"))
 
 
 def _store(alerts: DataFrame, table_path: str, version: str) -> None:
-    upsert_by_key(latest_by_key(alerts.select(*ALERT_COLUMNS), ["alert_id"], ["ts"]), table_path, version)
+    upsert_by_key(latest_by_key(_dated(alerts), ["alert_id"], ["ts"]), table_path, version, ["alert_date"])
+
+
+def backfill_coupon_alerts(spark: SparkSession, source: str, table_path: str, from_day: str = "2024-03-04",
+                           to_day: str = "2024-03-10", length_s: int = DEFAULT_LENGTH_S,
+                           slide_s: int = DEFAULT_SLIDE_S, min_accounts: int = DEFAULT_MIN_ACCOUNTS) -> DataFrame:
+    """Recompute the alerts of ``from_day``..``to_day`` (inclusive, on the day a
+    window ends) from every event in ``source`` and replace those days in the
+    table: a late coupon event adds alerts, a late item view removes them.
+    Alerts of other days stay as stored. Returns the alerts written."""
+    # The first windows that end in the range began one window length before it.
+    first_ms, end_ms = day_start_millis(from_day), day_start_millis(to_day) + MS_PER_DAY
+    events = read_table(spark, source, "event_log").where(
+        (F.col("ts") >= first_ms - length_s * 1000) & (F.col("ts") < end_ms))
+    alerts = _dated(coupon_alerts(events, length_s, slide_s, min_accounts))
+    rows = replace_days(alerts, table_path, "alert_date", days_between(from_day, to_day), backfill_version("backfill"))
+    return rows.select(*ALERT_COLUMNS)
 
 
 def start_coupon_alerts(spark: SparkSession, source: str, table_path: str, checkpoint: str,

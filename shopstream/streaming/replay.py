@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import utc_date_from_millis
+from shopstream.operators.decode import decode_order_lines, valid_orders
+from shopstream.operators.ingest import STARTUP_TOPIC
+from shopstream.operators.sales import SALE_DETAIL_COLUMNS, match_lines, with_buyer_at_storage
 from shopstream.session import fresh_work_dir
+from shopstream.sources.schemas import ORDER_INFO, STARTUP_LOG
+from shopstream.sources.sinks import stream_version, upsert_by_key
 from shopstream.sources.tables import read_table
+from shopstream.sources.topics import read_topic
 from shopstream.streaming import activity, alerts, ingest, orders, sales, users
 from shopstream.streaming.runner import AVAILABLE_NOW, last_watermark_ms, run_to_completion
 
@@ -105,10 +111,29 @@ def stream_sale_detail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_sale_detail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a sale-detail backfill merges into a new table."""
-    table = f"{fresh_work_dir(spark, 'sale-backfill')}/sale_detail"
-    sales.backfill_sale_detail(spark, data_dir, table)
-    return sales.read_sale_details(spark, table)
+    """The lines that a sale-detail backfill recovers because the stream never pairs them with their header."""
+    return sales.backfill_sale_detail(spark, data_dir, f"{fresh_work_dir(spark, 'sale-backfill')}/sale_detail")
+
+
+def refresh_sale_buyers_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh changes in a sale-detail table whose rows still hold the
+    buyer attributes known when each sale was stored."""
+    work = fresh_work_dir(spark, "sale-refresh")
+    versions = read_table(spark, data_dir, "user_info")
+    headers = valid_orders(read_table(spark, data_dir, "order_info"))
+    paired = match_lines(headers, decode_order_lines(read_table(spark, data_dir, "order_detail")), matched=None)
+    stored = with_buyer_at_storage(
+        paired.where("_near").withColumn("stored_at", F.greatest("_o_arrival", "_l_arrival")), versions)
+    upsert_by_key(stored.select(*SALE_DETAIL_COLUMNS, "_order_seq"), f"{work}/sale_detail", stream_version(0), ["dt"])
+    return sales.refresh_sale_buyers(spark, f"{work}/sale_detail", _users_run(spark, data_dir, work))
+
+
+def backfill_coupon_alerts_replay(spark: SparkSession, data_dir: str, from_day: str = "2024-03-04",
+                                  to_day: str = "2024-03-10") -> DataFrame:
+    """The alerts that a backfill of the day range stores in a new table."""
+    table = f"{fresh_work_dir(spark, 'alert-backfill')}/alerts"
+    alerts.backfill_coupon_alerts(spark, data_dir, table, from_day, to_day)
+    return alerts.read_alerts(spark, table)
 
 
 def coupon_alert_job_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +163,25 @@ def route_db_changes_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_completion(ingest.start_change_router(spark, data_dir, topics, f"{work}/checkpoint",
                                                  trigger=AVAILABLE_NOW))
     return ingest.read_change_messages(spark, topics)
+
+
+def logs_to_daily_active_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active-device table filled from raw collector lines by way of the startup topic."""
+    work = fresh_work_dir(spark, "logs-to-active")
+    run_to_completion(ingest.start_app_log_collector(spark, data_dir, f"{work}/topics", f"{work}/rejects",
+                                                     f"{work}/archive", f"{work}/collector", AVAILABLE_NOW))
+    startups = read_topic(spark, STARTUP_TOPIC, STARTUP_LOG, options={"path": f"{work}/topics"})
+    run_to_completion(activity.start_daily_active(spark, startups, f"{work}/active", f"{work}/checkpoint",
+                                                  AVAILABLE_NOW, state_partitions=_state_partitions(spark)))
+    return activity.read_daily_active(spark, f"{work}/active").select(*ACTIVE_OUTPUT)
+
+
+def changes_to_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table filled from database change records by way of the order topic."""
+    work = fresh_work_dir(spark, "changes-to-orders")
+    run_to_completion(ingest.start_change_router(spark, data_dir, f"{work}/topics", f"{work}/router",
+                                                 trigger=AVAILABLE_NOW))
+    headers = read_topic(spark, "order", ORDER_INFO, options={"path": f"{work}/topics"})
+    run_to_completion(orders.start_orders(spark, headers, f"{work}/orders", f"{work}/rejects", f"{work}/checkpoint",
+                                          AVAILABLE_NOW))
+    return orders.read_orders(spark, f"{work}/orders")

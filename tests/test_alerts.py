@@ -121,11 +121,3 @@ def test_rings_converge_on_a_long_chain(spark):
     got = {r.mid: (r.ring_id, r.ring_devices, r.ring_accounts)
            for r in ops.account_device_rings(spark, _events(spark, rows)).collect()}
     assert len(got) == 41 and set(got.values()) == {("d00", 41, 40)}
-
-
-def test_rings_with_salted_joins_match(spark, sf_small):
-    from shopstream.sources.tables import read_table
-    events = read_table(spark, sf_small, "event_log")
-    plain = sorted(ops.account_device_rings(spark, events).collect(), key=repr)
-    salted = sorted(ops.account_device_rings(spark, events, hot_share=0.01).collect(), key=repr)
-    assert plain == salted

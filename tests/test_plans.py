@@ -65,3 +65,16 @@ def test_day_filter_reaches_the_scan(spark, sf_small, query):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     text = plan_text(activity.dau_total_query(spark, sf_small))
     assert "ReadSchema: struct<mid:string,ts:bigint>" in text
+
+
+def test_day_amount_reads_one_day_and_few_columns(spark, sf_small):
+    text = plan_text(orders.order_amount_total_query(spark, sf_small))
+    assert "GreaterThanOrEqual(create_time,2024-03-05)" in text and "LessThan(create_time,2024-03-06)" in text
+    assert "ReadSchema: struct<id:string,total_amount:string,create_time:string>" in text
+
+
+@pytest.mark.parametrize("query", [reports.realtime_hour_dau_query, activity.dau_by_hour_query,
+                                   activity.cumulative_dau_query])
+def test_active_hours_need_two_columns(spark, sf_small, query):
+    text = plan_text(query(spark, sf_small))
+    assert "ReadSchema: struct<mid:string,ts:bigint>" in text and "SortAggregate" not in text

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import sales as ops
+from shopstream.operators.joins import splittable_join
 from shopstream.plans import sales as plans
 from tests.oracle import assert_same
 
@@ -70,28 +71,28 @@ def test_band_lines_sum_to_sale_rows(spark, sf_medium):
     assert per_day == bands and per_day
 
 
-def test_skew_aware_join_equals_plain_join(spark):
-    from shopstream.operators.joins import hot_keys, skew_aware_join
-    # One made-up account holds half of the facts; others are cold or unknown.
-    facts = spark.range(4000).select(
+def test_hot_buyer_is_split_over_tasks(spark, tmp_path):
+    # One made-up account holds half of the sales; others are cold or unknown.
+    spark.range(200_000).select(
         F.when(F.col("id") % 2 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
          .otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string"))).alias("user_id"),
-        F.col("id").alias("fact"))
-    dim = spark.createDataFrame([("hot", "F"), ("u1", "M"), ("u3", None)], "user_id string, g string")
-    assert [r._hot_key for r in hot_keys(facts, "user_id", 0.05).collect()] == ["hot"]
-    for how in ("left", "inner"):
-        got = sorted(skew_aware_join(facts, dim, "user_id", how, hot_share=0.05, salts=8).collect(), key=repr)
-        want = sorted(facts.join(dim, "user_id", how).collect(), key=repr)
-        assert got == want
-
-
-def test_salted_enrichment_equals_default(spark, sf_small):
-    from shopstream.operators import decode
-    from shopstream.sources.tables import read_table
-    orders = decode.valid_orders(read_table(spark, sf_small, "order_info"), keep_transport=True)
-    lines = decode.decode_order_lines(read_table(spark, sf_small, "order_detail"))
-    users = decode.current_users(read_table(spark, sf_small, "user_info"))
-    matched = ops.match_lines(orders, lines)
-    plain = ops.enrich_sales(matched, users).select(*ops.SALE_DETAIL_COLUMNS)
-    salted = ops.enrich_sales(matched, users, hot_share=0.01).select(*ops.SALE_DETAIL_COLUMNS)
-    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
+        F.col("id").alias("sale"), F.sha2(F.col("id").cast("string"), 256).alias("note")).repartition(16) \
+        .write.parquet(str(tmp_path / "sales"))
+    sales = spark.read.parquet(str(tmp_path / "sales"))
+    users = spark.createDataFrame([("hot", "F"), ("u1", "M"), ("u3", None)], "user_id string, g string") \
+        .groupBy("user_id").agg(F.max("g").alias("g"))
+    want = sales.join(users, "user_id", "left")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        got = splittable_join(sales, users, "user_id").withColumn("task", F.spark_partition_id()).persist()
+        assert got.where("user_id = 'hot'").select("task").distinct().count() > 3
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert got.drop("task").exceptAll(want).isEmpty() and want.exceptAll(got.drop("task")).isEmpty()
+    got.unpersist()

@@ -86,10 +86,23 @@ def test_response_shape(spark, sf_medium):
     assert [d.rank for d in row.detail] == list(range(1, len(row.detail) + 1))
 
 
-def test_deep_pages_use_distributed_rank(spark, monkeypatch):
-    sales = _sales(spark, 25)
-    shallow = [r.order_detail_id for p in (1, 2, 3) for r in ops.paginate(sales, "2024-03-05", "phone", p, 10).collect()]
-    monkeypatch.setattr(ops, "TOP_K_PAGE_LIMIT", 5)
-    deep = [(r.rank, r.order_detail_id) for p in (1, 2, 3)
-            for r in ops.paginate(sales, "2024-03-05", "phone", p, 10).orderBy("rank").collect()]
-    assert [d[1] for d in deep] == shallow and [d[0] for d in deep] == list(range(1, 26))
+def test_deep_pages_follow_the_global_order(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        n, size = 60_000, 20
+        sales = spark.range(n).select(
+            F.format_string("d%06d", F.col("id") * 7919 % n).alias("order_detail_id"),
+            *[F.lit("x").alias(c) for c in ("order_id", "order_status", "create_time", "user_id", "sku_id",
+                                            "user_gender", "user_level")],
+            F.lit(30).alias("user_age"), F.lit(None).cast("decimal(18,2)").alias("sku_price"),
+            F.when(F.col("id") % 3 == 0, "phone").otherwise("phone case").alias("sku_name"),
+            F.lit(dt.date(2024, 3, 5)).alias("dt"))
+        short = sorted(f"d{i * 7919 % n:06d}" for i in range(0, n, 3))
+        longer = sorted(f"d{i * 7919 % n:06d}" for i in range(n) if i % 3)
+        for page in (1, 601, 1501, 2500):
+            rows = ops.paginate(sales, "2024-03-05", "phone", page, size).orderBy("rank").collect()
+            first = (page - 1) * size
+            assert [r.order_detail_id for r in rows] == (short + longer)[first:first + size]
+            assert [r["rank"] for r in rows] == list(range(first + 1, first + size + 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

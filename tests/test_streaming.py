@@ -55,8 +55,12 @@ def test_daily_active_stream_equals_batch(spark, split_source, tmp_path):
                                         max_files_per_trigger=1)
     run_to_completion(query)
     assert query.lastProgress["batchId"] >= SPLITS - 1
-    activity.backfill_daily_active(spark, split_source, table, "2024-03-01", "2024-03-12", hourly_path=hourly)
+    # The stream alone stores every startup that was not too late for it.
     expected = activity_plans.first_startup_per_day_query(spark, split_source)
+    alone = activity.read_daily_active(spark, table)
+    assert alone.count() > 0.9 * expected.count()
+    assert alone.join(expected, ["log_date", "mid"], "left_anti").isEmpty()
+    activity.backfill_daily_active(spark, split_source, table, "2024-03-01", "2024-03-12", hourly_path=hourly)
     got = activity.read_daily_active(spark, table)
     _same(got.select(*expected.columns), expected)
     hourly_expected = expected.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
@@ -116,7 +120,7 @@ def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     before = sorted(spark.read.parquet(table).collect())
     upsert_by_key(rows.withColumn("seq", F.col("seq") + 10), table, stream_version(1))
     assert sorted(spark.read.parquet(table).collect()) == before
-    merged = read_upserted(spark, table, None, ["id"], ["seq"]).orderBy("id").collect()
+    merged = read_upserted(spark, table, "id string, seq long, v string", ["id"], ["seq"]).orderBy("id").collect()
     assert [(r.id, r.seq) for r in merged] == [("a", 11), ("b", 12)]
 
 
@@ -125,8 +129,11 @@ def test_sale_backfill_day_range(spark, split_source, tmp_path):
     rows = sales.backfill_sale_detail(spark, split_source, table, "2024-03-05", "2024-03-06")
     days = {r.dt.isoformat() for r in rows.select("dt").distinct().collect()}
     assert days <= {"2024-03-05", "2024-03-06"}
-    full = sale_plans.backfill_sale_detail_rows(spark, split_source).where("dt BETWEEN '2024-03-05' AND '2024-03-06'")
-    _same(sales.read_sale_details(spark, table), full)
+    in_range = "dt BETWEEN '2024-03-05' AND '2024-03-06'"
+    late = sale_plans.backfill_sale_detail_rows(spark, split_source).where(in_range)
+    _same(rows, late)
+    _same(sales.read_sale_details(spark, table),
+          sale_plans.sale_detail_batch(spark, split_source).where(in_range).unionByName(late))
 
 
 def _order_rows(spark, rows):

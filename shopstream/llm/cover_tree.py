@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from shopstream.llm.common import embeddings, map_arrow, stored
 from shopstream.llm.components import connected_components, join_labels
 
-RADII = (1.0, 0.5, 0.25)
+#: Unrelated vectors are about 1.4 apart: larger balls would hold some of them and could hardly be told apart.
+RADII = (0.5, 0.25, 0.125)
 SHARD_VECTORS = 4096
 #: Pivots that the driver gets at most; more vectors make larger shards.
 MOST_PIVOTS = 4096
@@ -104,6 +105,12 @@ def expand(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.ndarra
         yield first_a[a[pair]] + inside // size_b[pair], first_b[b[pair]] + inside % size_b[pair]
 
 
+def by_radius(radii: np.ndarray) -> list[np.ndarray]:
+    """The balls in groups of similar radii, single points first; groups without balls are left out."""
+    group = np.digitize(radii, (SLACK, 0.125, 0.25), right=True)
+    return [np.flatnonzero(group == g) for g in np.unique(group)]
+
+
 def near_pairs(x: dict, y: dict, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places in two trees of all pairs of vectors with at least this cosine."""
     reach = np.sqrt(2 - 2 * cosine) + SLACK
@@ -127,14 +134,15 @@ def near_pairs(x: dict, y: dict, cosine: float) -> Iterator[tuple[np.ndarray, np
                 yield from below(level + 1, u[near], v[near])
 
     (_, cu, ru), (_, cv, rv) = x["levels"][0], y["levels"][0]
-    # The largest balls: every pair of centres, as matrix products. Most balls are single points; they are compared
-    # apart from the others, since one bound does for all of them.
-    for rows in (np.flatnonzero(ru <= SLACK), np.flatnonzero(ru > SLACK)):
-        for columns in (np.flatnonzero(rv <= SLACK), np.flatnonzero(rv > SLACK)):
-            for at in range(0, len(rows) if len(columns) else 0, 1024):
+    # The largest balls: every pair of centres, as matrix products. Balls of similar radii are compared together, since
+    # one bound does for all of them; most balls are single points.
+    for rows in by_radius(ru):
+        for columns in by_radius(rv):
+            others = y["unit"][cv[columns]].T
+            for at in range(0, len(rows), 1024):
                 part = rows[at : at + 1024]
                 bound = 1 - (ru[part].max() + rv[columns].max() + reach) ** 2 / 2 - SLACK
-                hit = np.flatnonzero(x["unit"][cu[part]] @ y["unit"][cv[columns]].T >= bound)
+                hit = np.flatnonzero(x["unit"][cu[part]] @ others >= bound)
                 a, b = part[hit // len(columns)], columns[hit % len(columns)]
                 dots = np.einsum("ij,ij->i", x["unit"][cu[a]], y["unit"][cv[b]])
                 near = np.sqrt(np.maximum(0, 2 - 2 * dots)) <= ru[a] + rv[b] + reach

@@ -1,9 +1,9 @@
 """Embedding near-duplicates: exact pairs above a cosine threshold by dual traversal of cover trees.
 
-Distinct vectors are dealt to shards by their nearest pivot, and each shard gets a cover tree: nested levels of balls
-with halving radii. Two trees are traversed together, from the largest balls down. A pair of balls whose centres are
-further apart than both radii and the threshold's distance holds no pair of near vectors and is left out with all
-below it. Shards whose own balls are too far apart never meet.
+Distinct vectors are dealt to shards by their nearest pivot, several for a crowded one, and each shard gets a cover
+tree: nested levels of balls with halving radii. Two trees are traversed together, from the largest balls down. A pair
+of balls whose centres are further apart than both radii and the threshold's distance holds no pair of near vectors and
+is left out with all below it. Shards whose own balls are too far apart never meet.
 """
 
 from __future__ import annotations
@@ -178,26 +178,38 @@ def near_links(distinct: DataFrame, cosine: float) -> DataFrame:
         return spark.createDataFrame([], "id long, root long, n long")
     centres = spark.sparkContext.broadcast(unit(np.array([v for _, v in sample[:: max(1, len(sample) // pivots)]], float)))
 
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            yield {"pivot": (unit(matrix(batch["vector"])) @ centres.value.T).argmax(axis=1)}
+
+    # A pivot with many vectors, such as a large group of near copies, gets several shards.
+    most = max(2 * SHARD_VECTORS, 2 * total // pivots)
+    sizes = dict(map_arrow(distinct.select("vector"), nearest, "pivot int").groupBy("pivot").count().collect())
+    shards = np.array([-(-sizes.get(k, 1) // most) for k in range(len(centres.value))])
+    first, pivot_of = np.cumsum(shards) - shards, np.repeat(np.arange(len(shards)), shards)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            nearest = (unit(matrix(batch["vector"])) @ centres.value.T).argmax(axis=1)
-            yield {"shard": nearest, **{k: batch[k] for k in ("id", "vector", "weight")}}
+            [near] = nearest([batch])
+            pivot, part = near["pivot"], batch["part"].to_numpy()
+            yield {"shard": first[pivot] + part % shards[pivot], **{k: batch[k] for k in ("id", "vector", "weight")}}
 
     def grow(table: pa.Table) -> pa.Table:
         vectors = matrix(table["vector"])
         order, levels = build_tree(unit(vectors))
         tree = {"vectors": vectors[order].astype(np.float32), "levels": levels}
         tree |= {k: table[name].to_numpy()[order] for k, name in (("ids", "id"), ("weights", "weight"))}
-        pivot = centres.value[table["shard"][0].as_py()]
+        pivot = centres.value[pivot_of[table["shard"][0].as_py()]]
         radius = float(far(unit(vectors), pivot[None]).max())
         return pa.table({"shard": table["shard"][:1], "radius": [radius], "tree": [pickle.dumps(tree)]})
 
-    dealt = map_arrow(distinct, deal, "shard int, id long, vector array<float>, weight long")
+    parts = distinct.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))
+    dealt = map_arrow(parts, deal, "shard int, id long, vector array<float>, weight long")
     trees = stored(dealt.groupBy("shard").applyInArrow(grow, "shard int, radius double, tree binary"), "cover-trees")
-    radii = dict(trees.select("shard", "radius").collect())  # one for each pivot
+    radii = dict(trees.select("shard", "radius").collect())  # at most a few for each pivot
     reach = np.sqrt(2 - 2 * cosine) + SLACK
     apart = far(centres.value, centres.value)
-    meet = [(a, b) for a in radii for b in radii if a <= b and apart[a, b] <= radii[a] + radii[b] + reach]
+    meet = [(a, b) for a in radii for b in radii if a <= b and apart[pivot_of[a], pivot_of[b]] <= radii[a] + radii[b] + reach]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

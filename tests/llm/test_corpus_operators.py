@@ -119,7 +119,10 @@ def vectors(spark):
     return made.astype(float), spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("shard_vectors", [4096, 20])
+def test_near_vectors(spark, monkeypatch, shard_vectors):
+    """Links and components are those of all pairs, also where a group of near copies is dealt to several shards."""
+    monkeypatch.setattr(cover_tree, "SHARD_VECTORS", shard_vectors)
     made, table = vectors(spark)
     unit = made / np.linalg.norm(made, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.95).sum(axis=1) - 1

@@ -3,7 +3,7 @@
 A passage is a string of ``size`` bytes. Each passage has an anchor: its short substring with the smallest hash. Equal
 passages have equal anchors at equal places, so only passages whose anchor occurs again can occur again; all others are
 left out early. Passages with the same anchor lie in one stretch of text. Where a whole stretch occurs again, so do all
-its passages, and one copy stands for all. What is left is compared passage by passage, by hashes in 64 bits.
+its passages, and one copy stands for all. What is left is sorted by suffixes, which brings equal passages together.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.common import documents, map_arrow, slices, stored, whole_groups
+from shopstream.llm.suffixes import sorted_suffixes
 
-ANCHOR_BYTES = 32
-#: Passages are compared in bands of neighbouring places, so that a frequent anchor's work is spread over tasks.
-BAND = 32
+#: Long anchors are seldom shared by passages that differ.
+ANCHOR_BYTES = 128
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -48,8 +48,8 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], np.minimum.accumulate(rows, axis=1).ravel()[width - 1 : width - 1 + n])
 
 
-def stretches(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, anchor place, first passage and number of passages of each stretch.
+def stretches(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first passage and number of passages of each stretch.
 
     The anchor of a passage is chosen by the upper half of its hash; the first of equals is taken.
     """
@@ -57,67 +57,83 @@ def stretches(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     keys = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     place = (sliding_least(keys, size - ANCHOR_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return hashes[place[starts]], place[starts], starts, np.diff(np.append(starts, len(place)))
+    return hashes[place[starts]], starts, np.diff(np.append(starts, len(place)))
 
 
 def find_stretches(docs: DataFrame, size: int) -> DataFrame:
-    """A row per stretch: ``doc_id, anchor, context`` (hash of its bytes), ``place, start, passages``."""
+    """A row per stretch: ``doc_id, anchor, context`` (hash of its bytes), ``start, passages``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in slices(batches, 256):
-            out = {k: [] for k in ("doc_id", "anchor", "context", "place", "start", "passages")}
+            out = {k: [] for k in ("doc_id", "anchor", "context", "start", "passages")}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 raw = (text or "").encode("utf-8", "replace")
                 if len(raw) >= size:
-                    anchor, place, start, n = stretches(np.frombuffer(raw, np.uint8), size)
+                    anchor, start, n = stretches(np.frombuffer(raw, np.uint8), size)
                     out["doc_id"] += [doc_id] * len(start)
                     out["anchor"] += anchor.view(np.int64).tolist()
-                    out["place"] += place.tolist()
                     out["start"] += start.tolist()
                     out["passages"] += n.tolist()
                     for a, b in zip(start.tolist(), (start + n + size - 1).tolist()):
                         out["context"].append(int.from_bytes(hashlib.blake2b(raw[a:b], digest_size=8).digest(), "little", signed=True))
             yield out
 
-    return map_arrow(docs.select("doc_id", "text"), run, "doc_id long, anchor long, context long, place int, start int, passages int")
+    return map_arrow(docs.select("doc_id", "text"), run, "doc_id long, anchor long, context long, start int, passages int")
+
+
+def repeated_starts(pieces: list[bytes], size: int) -> np.ndarray:
+    """For every place of the joined pieces whether the string of ``size`` bytes there starts again at another place.
+
+    Strings that cross the end of a piece don't count. Equal ones are neighbours among the sorted suffixes.
+    """
+    data, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces])
+    whole = np.ones(len(data), bool)
+    for end in ends.tolist():
+        whole[end - size + 1 : end] = False
+    order = np.array(sorted_suffixes(data))
+    order = order[whole[order]]
+    places = order.tolist()
+    same = np.array([data[x : x + size] == data[y : y + size] for x, y in zip(places, places[1:])], bool)
+    again = np.zeros(len(data), bool)
+    again[order] = np.append(same, False) | np.append(False, same)
+    return again
 
 
 def compare_passages(texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id, start, bits``: which of the BAND passages from ``start`` on occur again among these stretches."""
+    """``doc_id, start, passages``: runs of passages that occur again among stretches with the same anchor."""
 
-    def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in slices(batches, 64):
-            out = {k: [] for k in ("band", "doc_id", "start", "hashes")}
+            out = {k: [] for k in ("anchor", "doc_id", "start", "piece")}
             for doc_id, text, spans in zip(*(batch[k].to_pylist() for k in ("doc_id", "text", "spans"))):
-                found = string_hashes(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), size)
+                raw = text.encode("utf-8", "replace")
                 for s in spans:
-                    # Equal passages lie equally far before their anchors, so they are in bands with the same number.
-                    end, last = s["start"] + s["passages"], s["place"] + 1
-                    for band in range((last - end) // BAND, (last - s["start"] - 1) // BAND + 1):
-                        begin = max(s["start"], last - BAND * (band + 1))
-                        out["band"].append(hash((s["anchor"], band)))
-                        out["doc_id"].append(doc_id)
-                        out["start"].append(begin)
-                        out["hashes"].append(found[begin : min(end, last - BAND * band)].tobytes())
+                    out["anchor"].append(s["anchor"])
+                    out["doc_id"].append(doc_id)
+                    out["start"].append(s["start"])
+                    out["piece"].append(raw[s["start"] : s["start"] + s["passages"] + size - 1])
             yield out
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for table in whole_groups(batches, "band"):
-            parts = table["hashes"].to_pylist()
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 8
-            hashes = np.frombuffer(b"".join(parts), np.uint64)
-            order = np.argsort(hashes, kind="stable")
-            same = hashes[order][1:] == hashes[order][:-1]
-            again = np.zeros(len(hashes), bool)
-            again[order] = np.append(same, False) | np.append(False, same)
-            starts = np.cumsum(sizes) - sizes
-            place = np.arange(len(hashes)) - np.repeat(starts, sizes)
-            bits = np.add.reduceat(np.where(again, np.int64(1) << place, 0), starts)
-            hit = bits > 0
-            yield {"doc_id": table["doc_id"].to_numpy()[hit], "start": table["start"].to_numpy()[hit], "bits": bits[hit]}
-
-    bands = map_arrow(texts, hash_bands, "band long, doc_id long, start int, hashes binary")
-    return map_arrow(bands.repartition("band").sortWithinPartitions("band"), match, "doc_id long, start int, bits long")
+        for table in whole_groups(batches, "anchor"):
+            anchors, doc_ids, starts = (table[k].to_numpy() for k in ("anchor", "doc_id", "start"))
+            pieces = table["piece"].to_pylist()
+            out = {k: [] for k in ("doc_id", "start", "passages")}
+            edges = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])).tolist()
+            for a, b in zip(edges, edges[1:]):
+                again = repeated_starts(pieces[a:b], size)
+                # A piece ends with places that start no passage, so runs don't go on into the next piece.
+                change = np.flatnonzero(np.diff(again, prepend=False, append=False))
+                begin, end = change[::2], change[1::2]
+                offsets = np.cumsum([0, *map(len, pieces[a:b])])
+                piece = np.searchsorted(offsets, begin, side="right") - 1
+                out["doc_id"].append(doc_ids[a:b][piece])
+                out["start"].append(starts[a:b][piece] + begin - offsets[piece])
+                out["passages"].append(end - begin)
+            yield {k: np.concatenate(v) for k, v in out.items()}
+
+    pieces = map_arrow(texts, cut_out, "anchor long, doc_id long, start int, piece binary")
+    return map_arrow(pieces.repartition("anchor").sortWithinPartitions("anchor"), match, "doc_id long, start int, passages int")
 
 
 def remove_repeated(docs: DataFrame, size: int = 400) -> DataFrame:
@@ -129,16 +145,15 @@ def remove_repeated(docs: DataFrame, size: int = 400) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = stored(find_stretches(docs, size), "stretches")
-    one = F.min(F.struct("doc_id", "place", "start", "passages")).alias("one")
+    one = F.min(F.struct("doc_id", "start", "passages")).alias("one")
     contexts = stored(found.groupBy("anchor", "context").agg(F.count("*").alias("n"), one), "contexts")
     shared = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     spans = contexts.join(shared, "anchor", "left_semi").select("anchor", "one.*")
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "start", "passages")).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "passages")).alias("spans"))
     passages = compare_passages(docs.join(spans, "doc_id"), size)
     whole = found.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
-    whole = whole.select("doc_id", "start", "passages", F.lit(-1).cast("long").alias("bits"))
-    parts = whole.union(passages.select("doc_id", "start", F.lit(BAND), "bits"))
-    parts = stored(parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "bits")).alias("parts")), "repeats")
+    parts = whole.select("doc_id", "start", "passages").union(passages)
+    parts = stored(parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("parts")), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in slices(batches, 256):
@@ -147,13 +162,8 @@ def remove_repeated(docs: DataFrame, size: int = 400) -> DataFrame:
                 raw = text.encode("utf-8", "replace")
                 change = np.zeros(len(raw) + 1, np.int64)
                 for p in repeats or []:
-                    if p["bits"] == -1:
-                        change[p["start"]] += 1
-                        change[p["start"] + p["passages"] + size - 1] -= 1
-                    else:
-                        at = p["start"] + np.flatnonzero(p["bits"] >> np.arange(BAND) & 1)
-                        change[at] += 1
-                        change[at + size] -= 1
+                    change[p["start"]] += 1
+                    change[p["start"] + p["passages"] + size - 1] -= 1
                 gone = np.cumsum(change[:-1]) > 0
                 out["doc_id"].append(doc_id)
                 out["n_bytes"].append(len(raw))

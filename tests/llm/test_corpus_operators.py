@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shopstream.llm import cover_tree, language, mixing, neighbour_graph, packing, personal_data, quality, repeated_passages, simhash, token_shards
+from shopstream.llm import cover_tree, language, mixing, neighbour_graph, packing, personal_data, quality, repeated_passages, simhash, suffixes, token_shards
 from shopstream.llm.common import new_path
 
 ODD_TEXTS = [None, "", " ", "a", "a  b", "x\n y", "<|endoftext|> a", "é😀 日本語", "word " * 3000, "+1 (310) 555-4510 a@b.org", "THE!! END!!", "a", "a"]
@@ -140,6 +140,13 @@ def test_nearest_vectors(spark):
         assert np.allclose(part.score, np.sort(scores)[::-1][:5])
 
 
+def test_sorted_suffixes():
+    source = random.Random(6)
+    for _ in range(500):
+        data = bytes(source.choices(b"\x00ab\xff"[: source.randint(1, 4)], k=source.randint(0, 60)))
+        assert suffixes.sorted_suffixes(data) == sorted(range(len(data)), key=lambda i: data[i:])
+
+
 def test_repeated_passages(spark):
     source = random.Random(5)
     base = words(source, 200)

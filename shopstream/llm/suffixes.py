@@ -22,10 +22,26 @@ def sorted_suffixes(data: bytes) -> list[int]:
     of, places = np.empty(n, np.int64), np.empty(n, np.int64)
     of[by_letter], places[by_letter] = np.repeat(starts, sizes), np.arange(n)
     order, group, place = by_letter.tolist(), of.tolist(), places.tolist()
-    size, prefix = dict(zip(starts.tolist(), sizes.tolist())), dict.fromkeys(starts.tolist(), 1)
-    before, end = [-1] * n, n
+    size, prefix, before, end = [0] * n, [1] * n, [-1] * n, n
+    for start, members in zip(starts.tolist(), sizes.tolist()):
+        size[start] = members
     while end:
         start = group[order[end - 1]]
+        if end - start == 1:  # the same as below, for the many groups of one suffix
+            j = (i := order[start]) - 1
+            while j >= 0 and group[j] >= start:
+                j = before[j]
+            before[i] = j
+            if j >= 0:
+                old = group[j]
+                length = prefix[old] + prefix[start]
+                size[old] -= 1
+                last, hole = old + size[old], place[j]
+                other = order[last]
+                order[hole], place[other], order[last], place[j] = other, hole, j, last
+                group[j], size[last], prefix[last] = last, 1, length
+            end = start
+            continue
         continued: dict[int, int] = {}
         for i in sorted(order[start:end]):
             j = i - 1

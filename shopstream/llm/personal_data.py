@@ -1,9 +1,10 @@
 """Personal data in texts: fixed formats, and look-alikes that boosted trees select. All of it is DataFrame work.
 
-Four formats (email, ip, card, phone) are found by pattern and validated. Beside them, two broad patterns propose
-whatever looks like a number or an address; their spans may overlap the first ones. Gradient boosting learns from the
-format and the context of those that do, and of those that don't, which look-alikes are personal data too. The trees
-are trained on counts of feature values and become a SQL expression.
+Four formats (email, ip, card, phone) are found by pattern and validated. A pattern takes the longest match, so a card
+next to another number is lost with it. Therefore two broad patterns propose whatever looks like an address, and every run
+of digit groups within a longer number. Checks such as a card's last digit say which of these are valid, and gradient
+boosting learns from form and context how often such spans are: where few are, the valid ones are so by chance. The
+trees are trained on counts of feature values and become a SQL expression.
 """
 
 from __future__ import annotations
@@ -26,16 +27,21 @@ PATTERNS = {
 }
 #: Patterns that propose look-alikes: numbers in groups, and names before an @ or its spelled-out forms.
 PROPOSALS = {
-    "number": r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
+    "number": r"[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+",
     "address": r"[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)*+",
 }
 CONTEXT = r"(?i)(?:phone|tel|call|fax|mobile|mail|contact|card|visa|addr|ip)[^A-Za-z]*+$"
-FEATURES = ("address", "digits", "groups", "dots", "brackets", "joined", "context")
+PHONE_CONTEXT = r"(?i)(?<![\p{L}])(?:(?:tele|cell)?phone|tel|call|fax|mobile)[^\p{L}0-9]*+$"
+SPELLED_EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}$"
+FEATURES = ("address", "digits", "groups", "dots", "brackets", "joined", "beside", "context")
+FEWEST_DIGITS, MOST_DIGITS = 8, 19
 TREES, RATE = 40, 0.3
-#: Of the known spans that score above the threshold, at least this share is personal data.
+#: Of the valid and invalid spans that score above the threshold, at least this share is valid.
 PRECISION = 0.995
+#: One number in ten passes a card's check by chance. Where over 2 in 11 do, most that pass are real.
+CHANCE = float(np.log(2 / 9))
 
-PROPOSED = "array<struct<start:int,end:int,personal:boolean," + ",".join(f"{n}:int" for n in FEATURES) + ">>"
+PROPOSED = "array<struct<start:int,end:int,apart:boolean,valid:boolean," + ",".join(f"{n}:int" for n in FEATURES) + ">>"
 SPAN = "start: int, end: int, value: string"
 
 
@@ -97,30 +103,70 @@ def known_spans(text: Column) -> Column:
     return F.struct(*[of(kind) for kind in KINDS])
 
 
+def _parts(run: Column) -> Column:
+    """All runs of whole digit groups in a number, with as many digits as phones and cards have.
+
+    ``first`` and ``last`` say whether a part begins and ends with the number.
+    """
+
+    def of(pieces: Column) -> Column:
+        def starting(piece: Column, i: Column) -> Column:
+            skipped = F.length(piece["value"]) - F.length(F.regexp_extract(piece["value"], "[+(]?[0-9]+$", 0))
+            ahead = F.concat_ws("", *[F.get(pieces, i + k)["value"] for k in range(MOST_DIGITS)])
+            last = F.least(i + MOST_DIGITS, F.size(pieces)) - 1
+
+            def ending(x: Column, j: Column) -> Column:
+                start, end = piece["start"] + x["skipped"], F.get(pieces, j)["end"]
+                value = F.substring(x["ahead"], x["skipped"] + 1, end - start)
+                places = (run["start"] + start).alias("start"), (run["start"] + end).alias("end")
+                return F.struct(*places, value.alias("value"), (i == 0).alias("first"), (j == F.size(pieces) - 1).alias("last"))
+
+            return _let(F.struct(skipped.alias("skipped"), ahead.alias("ahead")), lambda x: F.transform(F.sequence(i, last), lambda j: ending(x, j)))
+
+        return F.flatten(F.transform(pieces, starting))
+
+    parts = _let(find_spans(run["value"], "[^0-9]*+[0-9]++"), of)
+    return F.filter(parts, lambda s: F.length(_digits(s["value"])).between(FEWEST_DIGITS, MOST_DIGITS))
+
+
 def proposals(text: Column, known: Column) -> Column:
-    """Proposed spans with their features and ``personal``: whether they overlap a known span."""
+    """Proposed spans with their features, whether they are ``apart`` from all known spans, and whether they are ``valid``."""
 
-    def describe(span: Column, address: int) -> Column:
+    def describe(span: Column, around: Column, address: int) -> Column:
         value, start, end = span["value"], span["start"], span["end"]
-        before = F.substring(text, F.greatest(start - 11, F.lit(1)), F.least(start, F.lit(12)))
-        around = F.concat(F.right(before, F.lit(1)), F.substring(text, end + 1, F.lit(1)))
+        first, last = (F.lit(True), F.lit(True)) if address else (span["first"], span["last"])
+        joined = (first & around["before"].rlike("[A-Za-z0-9]$")) | (last & around["after"].rlike("^[A-Za-z0-9]"))
         features = {
             "address": F.lit(address),
             "digits": F.least(F.length(_digits(value)), F.lit(20)),
             "groups": F.least(F.regexp_count(value, F.lit("[0-9]+")), F.lit(8)),
             "dots": F.least(F.regexp_count(value, F.lit(r"\.")), F.lit(4)),
             "brackets": F.contains(value, F.lit("(")).cast("int"),
-            "joined": around.rlike("[A-Za-z0-9]").cast("int"),
-            "context": before.rlike(CONTEXT).cast("int"),
+            "joined": joined.cast("int"),
+            "beside": (~first).cast("int") + (~last).cast("int"),
+            "context": around["before"].rlike(CONTEXT).cast("int"),
         }
-        hit = F.lit(False)
+        if address:
+            plain = F.regexp_replace(F.regexp_replace(value, r"\x20?(?:@|\(at\)|\[at\])\x20?", "@"), r"\x20?(?:\(dot\)|\[dot\])\x20?", ".")
+            valid = plain.rlike(SPELLED_EMAIL)
+        else:
+            card = value.rlike(f"^{PATTERNS['card']}$") & VALID["card"](value)
+            called = value.startswith("+") | (first & around["before"].rlike(PHONE_CONTEXT))
+            valid = ~joined & (card | (called & VALID["phone"](value)))
+        apart = F.lit(True)
         for kind in KINDS:
-            hit = hit | F.exists(known[kind], lambda k: (k["start"] < end) & (start < k["end"]))
-        return F.struct(start.alias("start"), end.alias("end"), hit.alias("personal"), *[c.alias(n) for n, c in features.items()])
-
-    numbers = F.transform(find_spans(text, PROPOSALS["number"]), lambda s: describe(s, 0))
-    addresses = F.transform(find_spans(text, PROPOSALS["address"]), lambda s: describe(s, 1))
-    lists = [F.when(text.rlike("[0-9]{2}"), numbers), F.when(text.rlike(r"@|[(\[]at[)\]]"), addresses)]
+            apart = apart & ~F.exists(known[kind], lambda k: (k["start"] < end) & (start < k["end"]))
+        return F.struct(start.alias("start"), end.alias("end"), apart.alias("apart"), valid.alias("valid"), *[c.alias(n) for n, c in features.items()])
+
+    def described(run: Column, address: int) -> Column:
+        before = F.substring(text, F.greatest(run["start"] - 11, F.lit(1)), F.least(run["start"], F.lit(12)))
+        around = F.struct(before.alias("before"), F.substring(text, run["end"] + 1, F.lit(1)).alias("after"))
+        spans = F.array(run) if address else _parts(run)
+        return _let(around, lambda a: F.transform(spans, lambda s: describe(s, a, address)))
+
+    numbers = F.flatten(F.transform(find_spans(text, PROPOSALS["number"]), lambda s: described(s, 0)))
+    addresses = F.flatten(F.transform(find_spans(text, PROPOSALS["address"]), lambda s: described(s, 1)))
+    lists = [F.when(text.rlike("[0-9]"), numbers), F.when(text.rlike(r"@|[(\[]at[)\]]"), addresses)]
     return F.concat(*[F.coalesce(x.cast(PROPOSED), F.lit([]).cast(PROPOSED)) for x in lists])
 
 
@@ -138,8 +184,12 @@ class BoostedTrees:
             total = total + F.when(features[FEATURES[feature]] <= bound, sides[0]).otherwise(sides[1])
         return total
 
-    def selects(self, features: Column) -> Column:
-        return self.score(features) > self.threshold if self.trees else F.lit(False)
+    def selects(self, span: Column) -> Column:
+        """Valid spans unless their like are valid by chance, and phone-like numbers whose like are nearly all valid."""
+        if not self.trees:
+            return span["valid"]
+        like_phone = (span["address"] == 0) & (span["digits"] < 16) & (span["joined"] == 0)
+        return _let(self.score(span), lambda score: (span["valid"] & (score > CHANCE)) | (like_phone & (score > self.threshold)))
 
 
 def _best_split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[int, int, float, float, float]:
@@ -154,14 +204,14 @@ def _best_split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[in
     return best
 
 
-def train_trees(features: np.ndarray, counts: np.ndarray, personal: np.ndarray) -> BoostedTrees:
-    """Boost on distinct feature values, with how often each occurs and how often it is personal."""
-    if not personal.sum() or personal.sum() == counts.sum():
+def train_trees(features: np.ndarray, counts: np.ndarray, valid: np.ndarray) -> BoostedTrees:
+    """Boost on distinct feature values, with how often each occurs and how often it is valid."""
+    if not valid.sum() or valid.sum() == counts.sum():
         return BoostedTrees([], 0.0)
     score, trees = np.zeros(len(counts)), []
     for _ in range(TREES):
         chance = 1 / (1 + np.exp(-score))
-        slope, curve = personal - counts * chance, counts * chance * (1 - chance)
+        slope, curve = valid - counts * chance, counts * chance * (1 - chance)
         feature, bound, *_ = _best_split(features, slope, curve)
         low = features[:, feature] <= bound
         sides = []
@@ -171,7 +221,7 @@ def train_trees(features: np.ndarray, counts: np.ndarray, personal: np.ndarray)
             score[side] += np.where(features[side, f] <= b, x, y)
         trees.append((feature, bound, *sides))
     order = np.argsort(-score, kind="stable")
-    right = np.cumsum(personal[order]) / np.cumsum(counts[order])
+    right = np.cumsum(valid[order]) / np.cumsum(counts[order])
     last_of_score = np.append(score[order][1:] != score[order][:-1], True)
     good = np.flatnonzero((right >= PRECISION) & last_of_score)
     return BoostedTrees(trees, float(score[order[good[-1]]]) - 1e-6 if len(good) else np.inf)
@@ -180,14 +230,25 @@ def train_trees(features: np.ndarray, counts: np.ndarray, personal: np.ndarray)
 def fit(found: DataFrame) -> BoostedTrees:
     """Train on the ``proposed`` spans of a table. The driver gets one row for each combination of feature values."""
     spans = found.select(F.explode("proposed").alias("x")).select("x.*")
-    counted = spans.groupBy(*FEATURES).agg(F.count("*"), F.sum(F.col("personal").cast("long"))).collect()
+    counted = spans.groupBy(*FEATURES).agg(F.count("*"), F.sum(F.col("valid").cast("long"))).collect()
     table = np.array(sorted(map(tuple, counted)), np.int64).reshape(-1, len(FEATURES) + 2)
     return train_trees(table[:, :-2], table[:, -2].astype(float), table[:, -1].astype(float))
 
 
+def _longest(spans: Column) -> Column:
+    """Of overlapping spans the longest, then the first."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct((s["start"] - s["end"]).alias("order"), s["start"].alias("start"), s.alias("span"))))
+
+    def add(done: Column, s: Column) -> Column:
+        taken = F.exists(done, lambda d: (d["start"] < s["span"]["end"]) & (s["start"] < d["end"]))
+        return F.when(taken, done).otherwise(F.concat(done, F.array(s["span"])))
+
+    return F.aggregate(ordered, F.lit([]).cast(PROPOSED), add)
+
+
 def with_selected(known: Column, proposed: Column, model: BoostedTrees) -> Column:
     """All spans as ``(kind, start, end)`` by kind and start: the known ones, and selected ones apart from them."""
-    extra = F.filter(proposed, lambda p: ~p["personal"] & model.selects(p))
+    extra = _longest(F.filter(proposed, lambda p: p["apart"] & model.selects(p)))
 
     def place(span: Column) -> Column:
         return F.struct(span["start"].alias("start"), span["end"].alias("end"))

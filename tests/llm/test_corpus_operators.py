@@ -97,6 +97,17 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [len(rows[1].known.ip), len(rows[2].known.card), len(rows[3].known.card)] == [2, 1, 0]
 
 
+def test_personal_data_beside_other_numbers(spark):
+    """Cards and phones are found next to other numbers, and chance hits in a table of numbers are not. All made up."""
+    source = random.Random(7)
+    table = " ".join(str(source.randint(1000, 9999)) for _ in range(2000))
+    texts = ["a 4111111111111111 5500005555555559 b", "a +1 (826) 555-4081 190.137.223.204 b", "a 4111111111111111 190.1.2.3 b", table]
+    docs = make_documents(spark, texts)
+    found = personal_data.find_personal_data(docs).join(docs, "doc_id").orderBy("doc_id")
+    rows = found.select(personal_data.redact(found["text"], found["spans"]).alias("text")).collect()
+    assert [r.text for r in rows] == ["a [CARD] [CARD] b", "a [PHONE] [IP] b", "a [CARD] [IP] b", table]
+
+
 def test_simhash_components(spark):
     source = random.Random(3)
     base = [words(source, 200) for _ in range(10)]

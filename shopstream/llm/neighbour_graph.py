@@ -2,8 +2,8 @@
 
 Both use one step, a Spark join: every row meets the neighbours of the best neighbours that it has not looked behind
 yet, and keeps the best of all. In NN-descent the rows are all vectors and the graph improves from step to step. In a
-search the rows are the queries, the graph stays, and longer lists are kept. Vectors travel as one byte a component;
-the final scores are exact.
+search the rows are the queries, the graph stays, and longer lists are kept. Vectors travel whole, in single precision,
+so that near copies differ and one large vector doesn't blur the others; all that a search keeps is scored in double.
 """
 
 from __future__ import annotations
@@ -26,16 +26,19 @@ CELL_VECTORS = 3072
 MOST_CELLS = 4096
 BEAM = 400  # candidates that a search keeps
 SEARCH_STEPS = 10
+PARTS = 4
 SEARCH_WIDTH = 40
+LARGEST = 1e17  # sums of products of such components stay finite in single precision
 STATE = "id long, code binary, near array<long>, score array<float>, seen array<boolean>"
 
 
 def codes(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Equally long binary values as rows of small integers, in single precision."""
+    """Equally long binary values as rows of single-precision numbers."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    values = b"".join(column.to_pylist())
-    return np.frombuffer(values, np.int8).reshape(len(column), -1).astype(np.float32)
+    _, ends, values = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(values, np.uint8)[ends[0] : ends[-1]].view(np.float32).reshape(len(column), -1)
 
 
 def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -96,14 +99,17 @@ def first_graph(coded: DataFrame, total: int) -> DataFrame:
 
 
 def adjacency(graph: DataFrame, coded: DataFrame) -> DataFrame:
-    """``node`` with the ids and codes of its neighbours and of up to NEIGHBOURS rows that it is a neighbour of."""
+    """``node`` with the ids and codes of its neighbours and of up to NEIGHBOURS rows that it is a neighbour of.
+
+    A node has up to PARTS rows, each with some of them, so that a batch of rows stays small.
+    """
     there = graph.select(F.col("id").alias("node"), F.explode("near").alias("to"))
     order = Window.partitionBy("node").orderBy(F.xxhash64("node", "to"), "to")
     back = there.select(F.col("to").alias("node"), F.col("node").alias("to"))
     back = back.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
     both = there.union(back).distinct().join(coded.toDF("to", "code"), "to")
-    packed = both.groupBy("node").agg(F.collect_list(F.struct("to", "code")).alias("x"))
-    return packed.select("node", F.col("x.to").alias("ids"), F.array_join(F.transform("x.code", F.hex), "").alias("codes"))
+    packed = both.groupBy("node", F.pmod(F.xxhash64("to"), F.lit(PARTS))).agg(F.collect_list(F.struct("to", "code")).alias("x"))
+    return packed.select("node", F.col("x.to").alias("ids"), F.col("x.code").alias("codes"))
 
 
 def merged(parts: DataFrame, keep: int) -> DataFrame:
@@ -158,8 +164,7 @@ def step(state: DataFrame, near: DataFrame, width: int, keep: int) -> DataFrame:
                 rows = np.repeat(np.arange(len(sizes)), sizes)
                 ids, own = batch["ids"].flatten().to_numpy(), batch["id"].to_numpy()
                 query = codes(batch["code"])
-                there = np.frombuffer(bytes.fromhex("".join(batch["codes"].to_pylist())), np.int8)
-                score = np.einsum("ij,ij->i", query[rows], there.reshape(len(ids), -1).astype(np.float32))
+                score = np.einsum("ij,ij->i", query[rows], codes(batch["codes"].flatten()))
                 good = (score > batch["least"].to_numpy()[rows]) & (ids != own[rows])
                 yield {"id": own, "node": batch["node"], "near": lists(ids[good], np.bincount(rows[good], minlength=len(own)), pa.int64()), "score": lists(score[good], np.bincount(rows[good], minlength=len(own)), pa.float32())}
 
@@ -175,11 +180,12 @@ def _pair(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def encoded(vectors: DataFrame, largest: float) -> DataFrame:
-    """``(id, code)``: components as one byte each."""
+    """``(id, code)``: components in single precision, scaled down only where products would overflow."""
+    factor = np.float32(min(1.0, LARGEST / largest) if largest else 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            scaled = np.rint(matrix(batch["vector"]) * (127 / largest)).astype(np.int8)
+            scaled = matrix(batch["vector"]).astype(np.float32) * factor
             yield {"id": batch["id"], "code": [row.tobytes() for row in scaled]}
 
     return map_arrow(vectors.select("id", "vector"), run, "id long, code binary")
@@ -202,6 +208,14 @@ def search(graph: DataFrame, coded: DataFrame, queries: DataFrame) -> DataFrame:
     return state.select("id", "near")
 
 
+def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Inner products of the vectors ``x`` and ``y`` in double precision."""
+    for batch in batches:
+        if batch.num_rows:
+            x, y = (matrix(batch[k]).astype(np.float64) for k in ("x", "y"))
+            yield {"id": batch["id"], "copies": batch["copies"], "score": np.einsum("ij,ij->i", x, y)}
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """For the rows that ``is_query`` selects by ``vec_id``, the ``k`` other rows with the largest inner products.
 
@@ -227,8 +241,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     shortlist = found.select("id", F.explode(F.concat(F.array("id"), F.slice("near", 1, 3 * k))).alias("to"))
     pairs = shortlist.join(distinct.select("id", F.col("vector").alias("x")), "id")
     pairs = pairs.join(distinct.select(F.col("id").alias("to"), F.col("vector").alias("y"), "copies"), "to")
-    product = F.zip_with("x", "y", lambda a, b: a.cast("double") * b.cast("double"))
-    scored = pairs.select("id", "copies", F.aggregate(product, F.lit(0.0), lambda a, b: a + b).alias("score"))
+    scored = map_arrow(pairs.select("id", "x", "y", "copies"), exact, "id long, copies array<long>, score double")
     scored = scored.select("id", "score", F.explode("copies").alias("vec_id"))
     order = Window.partitionBy("id").orderBy(F.desc("score"), "vec_id")
     scored = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)

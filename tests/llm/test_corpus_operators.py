@@ -151,6 +151,23 @@ def test_nearest_vectors(spark):
         assert np.allclose(part.score, np.sort(scores)[::-1][:5])
 
 
+@pytest.mark.parametrize("largest", [1000])
+def test_nearest_among_near_copies(spark, largest):
+    """The nearest are found within a large group of near copies, and beside one vector with a large component."""
+    source = np.random.default_rng(8)
+    made = (source.normal(size=64) / 8 + source.normal(size=(3000, 64)) * 0.005).astype(np.float32)
+    made[-1] = 0
+    made[-1, 0] = -largest * np.sign(made[0, 0])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<float>")
+    rows = neighbour_graph.nearest(table, lambda vec_id: vec_id % 100 == 0).toPandas()
+    found = 0
+    for query, part in rows.groupby("query_id"):
+        scores = made.astype(float) @ made[query].astype(float)
+        scores[query] = -np.inf
+        found += len(set(part.vec_id) & set(np.argsort(-scores)[:20].tolist()))
+    assert found >= 0.95 * 20 * 30
+
+
 def test_sorted_suffixes():
     source = random.Random(6)
     for _ in range(500):

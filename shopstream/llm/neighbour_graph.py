@@ -238,7 +238,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     asked = rows.where(is_query(F.col("vec_id"))).join(distinct.select("vector", "id"), "vector")
     asked = stored(asked.select(F.col("vec_id").alias("query_id"), "id"), "queries")
     found = search(build_graph(coded), coded, asked.select("id").distinct())
-    shortlist = found.select("id", F.explode(F.concat(F.array("id"), F.slice("near", 1, 3 * k))).alias("to"))
+    shortlist = found.select("id", F.explode(F.concat(F.array("id"), "near")).alias("to"))
     pairs = shortlist.join(distinct.select("id", F.col("vector").alias("x")), "id")
     pairs = pairs.join(distinct.select(F.col("id").alias("to"), F.col("vector").alias("y"), "copies"), "to")
     scored = map_arrow(pairs.select("id", "x", "y", "copies"), exact, "id long, copies array<long>, score double")

@@ -151,7 +151,7 @@ def test_nearest_vectors(spark):
         assert np.allclose(part.score, np.sort(scores)[::-1][:5])
 
 
-@pytest.mark.parametrize("largest", [1000])
+@pytest.mark.parametrize("largest", [1, 1000])
 def test_nearest_among_near_copies(spark, largest):
     """The nearest are found within a large group of near copies, and beside one vector with a large component."""
     source = np.random.default_rng(8)

@@ -25,7 +25,8 @@ SHARD_VECTORS = 4096
 #: Pivots that the driver gets at most; more vectors make larger shards.
 MOST_PIVOTS = 4096
 PAIRS_AT_ONCE = 1 << 18
-SLACK = 1e-5  # for rounding in single precision; exact cosines decide
+#: For rounding of distances that are not small, in single precision; exact cosines decide.
+SLACK = 1e-4
 
 
 def usable(vector: Column) -> Column:
@@ -46,10 +47,15 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def far(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distances between unit vectors."""
+    """Distances between all unit vectors of two sets. Small ones may be off by 0.001, so they serve for choices only."""
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
 
+def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances between unit vectors, row by row. Taken from differences, they are right for near copies too."""
+    return np.linalg.norm(a.astype(float) - b, axis=1)
+
+
 def cover(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point the index of its centre: centres are further than ``radius`` apart and cover all points."""
     centres, own = np.empty(0, np.int64), np.empty(len(points), np.int64)
@@ -88,8 +94,7 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, n
         starts = np.flatnonzero(np.append(True, centre[1:] != centre[:-1]))
         place = np.empty(len(points), np.int64)
         place[order] = np.arange(len(points))
-        d = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", points[order], points[centre])))
-        levels.append((starts, place[centre[starts]], np.maximum.reduceat(d, starts)))
+        levels.append((starts, place[centre[starts]], np.maximum.reduceat(apart(points[order], points[centre]), starts)))
     return order, levels
 
 
@@ -200,7 +205,7 @@ def near_links(distinct: DataFrame, cosine: float) -> DataFrame:
         tree = {"vectors": vectors[order].astype(np.float32), "levels": levels}
         tree |= {k: table[name].to_numpy()[order] for k, name in (("ids", "id"), ("weights", "weight"))}
         pivot = centres.value[pivot_of[table["shard"][0].as_py()]]
-        radius = float(far(unit(vectors), pivot[None]).max())
+        radius = float(apart(unit(vectors), pivot[None]).max())
         return pa.table({"shard": table["shard"][:1], "radius": [radius], "tree": [pickle.dumps(tree)]})
 
     parts = distinct.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))
@@ -208,8 +213,8 @@ def near_links(distinct: DataFrame, cosine: float) -> DataFrame:
     trees = stored(dealt.groupBy("shard").applyInArrow(grow, "shard int, radius double, tree binary"), "cover-trees")
     radii = dict(trees.select("shard", "radius").collect())  # at most a few for each pivot
     reach = np.sqrt(2 - 2 * cosine) + SLACK
-    apart = far(centres.value, centres.value)
-    meet = [(a, b) for a in radii for b in radii if a <= b and apart[pivot_of[a], pivot_of[b]] <= radii[a] + radii[b] + reach]
+    between = far(centres.value, centres.value)
+    meet = [(a, b) for a in radii for b in radii if a <= b and between[pivot_of[a], pivot_of[b]] <= radii[a] + radii[b] + reach]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

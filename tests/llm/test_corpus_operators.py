@@ -142,6 +142,29 @@ def test_near_vectors(spark, monkeypatch, shard_vectors):
     assert [rows[i].component_id for i in range(250, 304)] == [rows[0].component_id] * 50 + [300, 301, 302, 303]
 
 
+def test_near_vectors_beside_near_copies(spark):
+    """No link is lost where the centre of a ball lies just outside the threshold and a near copy of it just inside."""
+    source = np.random.default_rng(11)
+
+    def unit(n):
+        made = source.normal(size=(n, 64))
+        return made / np.linalg.norm(made, axis=1, keepdims=True)
+
+    base, side = unit(700), unit(700)
+    side -= (side * base).sum(axis=1, keepdims=True) * base
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+
+    def turned(cosine):
+        return cosine * base + np.sqrt(1 - cosine**2) * side
+
+    made = np.concatenate([turned(0.94995), base, turned(0.95001)]).astype(np.float32)
+    rows = made.astype(float) / np.linalg.norm(made.astype(float), axis=1, keepdims=True)
+    links = (rows @ rows.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in cover_tree.near_vectors(table).collect()}
+    assert links.sum() >= 4 * 700 and [found[i] for i in range(len(made))] == links.tolist()
+
+
 def test_nearest_vectors(spark):
     made, table = vectors(spark)
     rows = neighbour_graph.nearest(table, lambda vec_id: vec_id % 100 == 0, k=5).toPandas()

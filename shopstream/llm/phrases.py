@@ -10,6 +10,7 @@ when words are counted; if two share one, all are hashed anew in another way, so
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import documents, map_arrow, sized_slices, stored
+from shopstream.llm.common import documents, map_arrow, sized_slices, slices, stored
 from shopstream.llm.minimal_hash import mix
 
 #: Characters that end a piece of text, and those that part words within it.
@@ -27,7 +28,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = b" \t"
 #: Bases of the word hash. They are tried in turn until no two words of the corpus share a hash.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5, 0x2545F4914F6CDD1D)
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
 #: Bits of the table that tells frequent phrases from others: 16 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 27
 GAP = 0  # stands between words that are not neighbours
@@ -36,8 +37,11 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+@functools.lru_cache(maxsize=4)
 def powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
+    found = np.full(n, base, np.uint64)
+    found[0] = 1
+    return np.cumprod(found, out=found)
 
 
 class Words:
@@ -59,7 +63,7 @@ class Words:
         self.end = np.flatnonzero(inside & ~np.append(joined, False)[: len(inside)]) + 1
         self.doc = np.searchsorted(self.offsets, self.start, side="right") - 1
         self.piece = np.cumsum(ends_piece)[self.start] + self.doc
-        size = 1 << max(10, len(self.data).bit_length())
+        size = 1 << max(20, len(self.data).bit_length())
         sums = np.append(np.uint64(0), np.cumsum((self.data + np.uint64(1)) * powers(base, size)[: len(self.data)]))
         hashes = (sums[self.end] - sums[self.start]) * powers(pow(base, -1, 1 << 64), size)[self.start]
         self.langs = ["und" if lang is None else lang for lang in batch["lang"].to_pylist()]
@@ -149,8 +153,8 @@ def word_occurrences(docs: DataFrame, words: DataFrame, base: int) -> DataFrame:
     return stored(map_arrow(docs, find, "w1 binary"), "word-occurrences")
 
 
-def columns_of(row: dict, length: int) -> list[np.ndarray]:
-    return [np.frombuffer(row[f"w{k + 1}"], np.int64) for k in range(length)]
+def columns_of(row: pa.RecordBatch, length: int) -> list[np.ndarray]:
+    return [np.frombuffer(row[f"w{k + 1}"][0].as_buffer(), np.int64) for k in range(length)]
 
 
 def joined_neighbours(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -168,17 +172,16 @@ def count_phrases(occurrences: DataFrame, length: int, least: int) -> DataFrame:
     names = [f"w{k + 1}" for k in range(length + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                columns = joined_neighbours(columns_of(row, length))
-                columns = [c[columns[0] != GAP] for c in columns]
-                order = np.argsort(phrase_keys(columns))
-                columns = [c[order] for c in columns]
-                new = np.zeros(max(0, len(order) - 1), bool)
-                for c in columns:
-                    new |= c[1:] != c[:-1]
-                first = np.flatnonzero(np.append(True, new)[: len(order)])
-                yield {**{n: c[first] for n, c in zip(names, columns)}, "n": np.diff(np.append(first, len(order)))}
+        for batch in slices(batches, 1):
+            columns = joined_neighbours(columns_of(batch, length))
+            columns = [c[columns[0] != GAP] for c in columns]
+            order = np.argsort(phrase_keys(columns))
+            columns = [c[order] for c in columns]
+            new = np.zeros(max(0, len(order) - 1), bool)
+            for c in columns:
+                new |= c[1:] != c[:-1]
+            first = np.flatnonzero(np.append(True, new)[: len(order)])
+            yield {**{n: c[first] for n, c in zip(names, columns)}, "n": np.diff(np.append(first, len(order)))}
 
     found = map_arrow(occurrences, count, ", ".join(f"{n} long" for n in [*names, "n"]))
     return stored(found.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
@@ -190,12 +193,11 @@ def phrase_occurrences(occurrences: DataFrame, length: int, phrases: DataFrame)
     names = [f"w{k + 1}" for k in range(length + 1)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                columns = joined_neighbours(columns_of(row, length))
-                kept = (columns[0] != GAP) & frequent_only(columns, bits.value)
-                kept_or_edge = kept | np.append(False, kept[:-1])[: len(kept)]  # one gap ends a run of neighbours
-                yield {n: [np.where(kept, c, GAP)[kept_or_edge].tobytes()] for n, c in zip(names, columns)}
+        for batch in slices(batches, 1):
+            columns = joined_neighbours(columns_of(batch, length))
+            kept = (columns[0] != GAP) & frequent_only(columns, bits.value)
+            kept_or_edge = kept | np.append(False, kept[:-1])[: len(kept)]  # one gap ends a run of neighbours
+            yield {n: [np.where(kept, c, GAP)[kept_or_edge].tobytes()] for n, c in zip(names, columns)}
 
     return stored(map_arrow(occurrences, extend, ", ".join(f"{n} binary" for n in names)), "phrase-occurrences")
 

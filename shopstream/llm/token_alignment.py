@@ -27,8 +27,10 @@ from shopstream.llm.common import documents, map_arrow, sized_slices, stored
 from shopstream.llm.minimal_hash import MinimalHash
 from shopstream.llm.word_encoder import WordEncoder
 
-TEXT_BYTES = 1 << 21
-ID_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
+ID_BYTES = 1 << 19
+#: Words whose ids a worker remembers; it holds two vocabularies besides.
+CACHED_WORDS = 100_000
 #: Vectors of counts that one task adds up at a time.
 FAN_IN = 16
 
@@ -52,6 +54,8 @@ class ByteTokens:
             self.bytes[i] = bytes(byte[c] for c in token)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.encoder.young) > CACHED_WORDS:
+            self.encoder.old, self.encoder.young = self.encoder.young, {}
         return [np.frombuffer(ids, "<u4") for ids in self.encoder.encode([" " + t for t in texts])]
 
 
@@ -172,6 +176,7 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     tokens = stored(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, a binary, b binary"), "tokens")
 
     def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        tokens_of.cache_clear()  # the workers go on without the tokenizers
         for batch in sized_slices(batches, "a", ID_BYTES):
             yield {"pair": np.unique(Aligned(batch, sizes).pairs)}
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import documents, map_arrow, sized_slices, slices, stored
+from shopstream.llm.common import documents, map_arrow, sized_slices, stored
 from shopstream.llm.minimal_hash import mix
 
 #: Characters that end a piece of text, and those that part words within it.
@@ -29,6 +29,7 @@ WORD_ENDS = b" \t"
 #: Bases of the word hash. They are tried in turn until no two words of the corpus share a hash.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5, 0x2545F4914F6CDD1D)
 TEXT_BYTES = 1 << 19
+OCCURRENCE_BYTES = 1 << 21
 #: Bits of the table that tells frequent phrases from others: 16 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 27
 GAP = 0  # stands between words that are not neighbours
@@ -136,8 +137,22 @@ def frequent_only(columns: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
 
 
+def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """An Arrow column whose row i holds ``values[starts[i]:starts[i + 1]]``."""
+    ends = pa.py_buffer((8 * starts).astype(np.int32).tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, ends, pa.py_buffer(values.tobytes())])
+
+
+def joined_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows of such a column, and where each row starts."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1] // 8
+    values = np.frombuffer(data or b"", np.int64, int(ends[-1]))
+    return values[ends[0] :], ends - ends[0]
+
+
 def word_occurrences(docs: DataFrame, words: DataFrame, base: int) -> DataFrame:
-    """A row for each batch of texts: the frequent words ``w1`` in order, with a gap where neighbours don't follow."""
+    """A row for each text: its frequent words ``w1`` in order, with a gap after every word that its neighbour doesn't follow."""
     bits = docs.sparkSession.sparkContext.broadcast(bit_table(words, 1))
 
     def find(batches: Iterator[pa.RecordBatch], size: int = TEXT_BYTES) -> Iterator[dict]:
@@ -146,25 +161,24 @@ def word_occurrences(docs: DataFrame, words: DataFrame, base: int) -> DataFrame:
             kept = np.flatnonzero(frequent_only([found.ids.view(np.int64)], bits.value))
             place = kept + found.piece[kept]  # neighbours in a piece are 1 apart, others more
             at = np.arange(len(kept)) + np.cumsum(np.diff(place, prepend=place[:1]) > 1)
-            out = np.zeros(int(at[-1]) + 1 if len(at) else 0, np.int64)
+            out = np.full(int(at[-1]) + 2 if len(at) else 0, GAP, np.int64)
             out[at] = found.ids.view(np.int64)[kept]
-            yield {"w1": [out.tobytes()]}
+            first = np.searchsorted(found.doc[kept], np.arange(batch.num_rows + 1))
+            yield {"w1": binary_rows(out, np.append(at, len(out))[first])}
 
     return stored(map_arrow(docs, find, "w1 binary"), "word-occurrences")
 
 
-def columns_of(row: pa.RecordBatch, length: int) -> list[np.ndarray]:
-    return [np.frombuffer(row[f"w{k + 1}"][0].as_buffer(), np.int64) for k in range(length)]
-
-
-def joined_neighbours(columns: list[np.ndarray]) -> list[np.ndarray]:
+def joined_neighbours(batch: pa.RecordBatch, length: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Merge every phrase with the one that starts a position later in the same piece; gaps where there is none.
 
-    The occurrences are sorted, so the one to merge with is the next row.
+    The occurrences are sorted, so the one to merge with is the next. Each text ends with a gap.
     """
-    fits = (columns[0][:-1] != GAP) & (columns[0][1:] != GAP)
-    longer = [*(c[:-1] for c in columns), columns[-1][1:]]
-    return [np.where(fits, c, GAP) for c in longer]
+    columns = [joined_rows(batch[f"w{k + 1}"]) for k in range(length)]
+    starts, columns = columns[0][1], [values for values, _ in columns]
+    after = np.append(columns[-1][1:], GAP)[: len(columns[-1])]
+    fits = (columns[0] != GAP) & (after != GAP)
+    return [np.where(fits, c, GAP) for c in (*columns, after)], starts
 
 
 def count_phrases(occurrences: DataFrame, length: int, least: int) -> DataFrame:
@@ -172,8 +186,8 @@ def count_phrases(occurrences: DataFrame, length: int, least: int) -> DataFrame:
     names = [f"w{k + 1}" for k in range(length + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in slices(batches, 1):
-            columns = joined_neighbours(columns_of(batch, length))
+        for batch in sized_slices(batches, "w1", OCCURRENCE_BYTES):
+            columns, _ = joined_neighbours(batch, length)
             columns = [c[columns[0] != GAP] for c in columns]
             order = np.argsort(phrase_keys(columns))
             columns = [c[order] for c in columns]
@@ -193,11 +207,12 @@ def phrase_occurrences(occurrences: DataFrame, length: int, phrases: DataFrame)
     names = [f"w{k + 1}" for k in range(length + 1)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in slices(batches, 1):
-            columns = joined_neighbours(columns_of(batch, length))
+        for batch in sized_slices(batches, "w1", OCCURRENCE_BYTES):
+            columns, starts = joined_neighbours(batch, length)
             kept = (columns[0] != GAP) & frequent_only(columns, bits.value)
-            kept_or_edge = kept | np.append(False, kept[:-1])[: len(kept)]  # one gap ends a run of neighbours
-            yield {n: [np.where(kept, c, GAP)[kept_or_edge].tobytes()] for n, c in zip(names, columns)}
+            kept_or_edge = kept | np.append(False, kept)[:-1]  # one gap ends a run of neighbours
+            starts = np.append(0, np.cumsum(kept_or_edge))[starts]
+            yield {n: binary_rows(np.where(kept, c, GAP)[kept_or_edge], starts) for n, c in zip(names, columns)}
 
     return stored(map_arrow(occurrences, extend, ", ".join(f"{n} binary" for n in names)), "phrase-occurrences")
 

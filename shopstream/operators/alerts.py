@@ -111,6 +111,28 @@ def flagged_windows(events: DataFrame, length_s: int = DEFAULT_LENGTH_S, slide_s
                           "accounts", F.col("coupon_events").cast("long"))
 
 
+def flagged_pane_windows(panes: DataFrame, after_ms: int | None, until_ms: int, length_s: int = DEFAULT_LENGTH_S,
+                         slide_s: int = DEFAULT_SLIDE_S, min_accounts: int = DEFAULT_MIN_ACCOUNTS) -> DataFrame:
+    """The windows ``(mid, window_end)`` meeting the rule that end after
+    ``after_ms`` and not after ``until_ms``, from one row per device and pane:
+    ``mid, pane, uids`` (coupon accounts) and ``viewed``."""
+    n = _panes_per_window(length_s, slide_s)
+    slide_ms = slide_s * 1000
+    accounts = panes.select("mid", "pane", F.explode("uids").alias("uid"))
+    busy = accounts.groupBy("mid").agg(F.count_distinct("uid").alias("_n")).where(F.col("_n") >= min_accounts)
+
+    def windows(rows: DataFrame) -> DataFrame:
+        spread = _spread_to_windows(splittable_join(rows, busy.select("mid"), "mid", "left_semi"), n, slide_ms)
+        end = F.col("window_start") + F.lit(length_s * 1000)
+        closed = end <= F.lit(until_ms) if after_ms is None else (end > F.lit(after_ms)) & (end <= F.lit(until_ms))
+        return spread.withColumn("window_end", end).where(closed).drop("window_start")
+
+    enough = (windows(accounts).groupBy("mid", "window_end").agg(F.count_distinct("uid").alias("_n"))
+              .where(F.col("_n") >= min_accounts).select("mid", "window_end"))
+    viewed = windows(panes.where("viewed").select("mid", "pane")).distinct()
+    return enough.join(viewed, ["mid", "window_end"], "left_anti")
+
+
 def alert_id(mid: Column, ts_ms: Column) -> Column:
     """``mid || '_' || (ts div 60000)``: one id per device and epoch minute."""
     return F.concat(mid, F.lit("_"), F.floor(ts_ms / F.lit(60_000)).cast("string"))

@@ -217,3 +217,25 @@ SELECT first_day, count(DISTINCT mid) AS new_devices, {', '.join(
     f"THEN count(*) FILTER (WHERE d = first_day + {n}) / count(DISTINCT mid) END AS day_{n}" for n in (1, 3, 7))}
 FROM firsts JOIN days USING (mid) GROUP BY first_day
 """
+
+
+# One row per device over the archived and the current startups.
+DEVICE_REGISTRY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM (SELECT mid, ts, seq, ch, vs FROM startup_history
+                                   UNION ALL SELECT mid, ts, seq, ch, vs FROM startup_log) WHERE mid IS NOT NULL)
+SELECT mid, min(ts) AS first_ts, {utc_date_sql('min(ts)')} AS first_day,
+  (list(ch ORDER BY ts, seq))[1] AS first_ch, max(ts) AS last_ts, (list(vs ORDER BY ts DESC, seq DESC))[1] AS last_vs,
+  count(DISTINCT {utc_date_sql('ts')}) AS active_days
+FROM s GROUP BY mid
+"""
+
+# Sessions of both logs with pauses of at most 1800 seconds.
+DEVICE_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM (SELECT 's' AS log, seq, mid, ts, uid FROM startup_log
+                                   UNION ALL SELECT 'e', seq, mid, ts, uid FROM event_log) WHERE mid IS NOT NULL),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER w > 1800000, true) AS opens FROM r WINDOW w AS (PARTITION BY mid ORDER BY ts, log, seq)),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY mid ORDER BY ts, log, seq) AS n FROM marked)
+SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) FILTER (WHERE log = 's') AS startups,
+  count(*) FILTER (WHERE log = 'e') AS events, count(DISTINCT uid) AS accounts
+FROM numbered GROUP BY mid, n
+"""

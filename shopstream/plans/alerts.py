@@ -174,3 +174,13 @@ WHERE est_count > 0.01 * (SELECT count(*) FROM items i WHERE i.log_date = c.log_
 def account_device_rings_query(spark: SparkSession, data_dir: str, exclude_mids: tuple[str, ...] = ()) -> DataFrame:
     """Devices with the ring of accounts and devices linked to them by coupons."""
     return ops.account_device_rings(spark, _events(spark, data_dir), exclude_mids)
+
+
+# The alerts of events that come as raw collector lines, stamped with their receive time.
+LOGS_TO_COUPON_ALERTS_SQL = f"""
+WITH bodies AS (SELECT *, TRY_CAST(body AS JSON) AS j FROM collector_log WHERE json_valid(body)),
+event_log AS (SELECT j ->> '$.mid' AS mid, j ->> '$.uid' AS uid, j ->> '$.evid' AS evid, j ->> '$.itemid' AS itemid,
+                epoch_us(received_at) // 1000 AS ts, received_at AS arrival_ts, line_id AS seq
+              FROM bodies WHERE json_type(j) = 'OBJECT' AND (j ->> '$.type') IS DISTINCT FROM 'startup')
+SELECT * FROM ({COUPON_ALERTS_SQL})
+"""

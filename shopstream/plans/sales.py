@@ -249,3 +249,26 @@ SELECT dt, user_gender,
   count(*) AS lines, CAST(coalesce(sum(sku_price), 0) AS DOUBLE) AS line_value
 FROM sd GROUP BY 1, 2, 3
 """
+
+
+def _routed_sql(table: str, operations: str, fields: str) -> str:
+    """The rows of one shop table as its topic carries them."""
+    values = ", ".join(f"json_extract_string(image, '$.{f}') AS {f}" for f in fields.split())
+    return f"""
+{table} AS (SELECT {values}, executed_at AS arrival_ts, change_id * 1048576 + pos AS seq FROM (
+  SELECT DISTINCT change_id, executed_at, unnest(row_images) AS image, unnest(range(len(row_images))) AS pos
+  FROM shop_changes WHERE database = 'shop' AND entry_type = 'ROWDATA' AND table_name = '{table}' AND op IN ({operations}))
+  WHERE json_valid(image) AND json_type(image) = 'OBJECT' AND json_extract_string(image, '$.id') IS NOT NULL)"""
+
+
+CHANGES_TO_SALE_DETAIL_SQL = f"""
+WITH {_routed_sql("order_info", "'INSERT'", "id province_id order_status user_id total_amount create_time")},
+{_routed_sql("order_detail", "'INSERT'", "id order_id sku_name sku_id order_price img_url sku_num")},
+{_routed_sql("user_info", "'INSERT', 'UPDATE'", "id login_name user_level birthday gender")}
+SELECT * FROM ({SALE_DETAIL_SQL})
+"""
+
+COMPACTED_SALES_SQL = f"""
+SELECT dt, count(*) AS sales, dt < DATE '2024-03-10' AS closed, CASE WHEN dt < DATE '2024-03-10' THEN count(*) END AS stored_rows
+FROM ({SALE_DETAIL_SQL}) GROUP BY dt
+"""

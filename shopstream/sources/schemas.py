@@ -55,7 +55,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "startup_history": STARTUP_LOG,
     "event_log": EVENT_LOG,
     "log_lines": LOG_LINES,
+    "collector_log": LOG_LINES,
     "change_log": CHANGE_LOG,
+    "shop_changes": CHANGE_LOG,
     "order_info": ORDER_INFO,
     "order_detail": ORDER_DETAIL,
     "user_info": USER_INFO,

@@ -12,14 +12,14 @@ plain files.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import to_date
-from shopstream.session import checkpoint_root
+from shopstream.session import fresh_work_dir
 
 BATCH_COLUMN = "batch_id"
 
@@ -105,22 +105,74 @@ def days_between(first_day, last_day) -> list[dt.date]:
     return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def _replace_partition(rows: DataFrame, path: str, column: str, value, version: str) -> None:
+    """Make ``rows`` of one partition the only version stored there."""
+    (rows.where(F.col(column) == F.lit(value)).drop(column).withColumn(BATCH_COLUMN, F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(BATCH_COLUMN).parquet(f"{path}/{column}={value}"))
+
+
+def _staged(df: DataFrame, folder: str, column: str) -> DataFrame:
+    """Write rows once, a folder for each value of ``column``, and read them
+    from there, so that each value is read without the others."""
+    df.write.partitionBy(column).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def replace_days(df: DataFrame, path: str, date_column: str, days: Sequence[dt.date], version: str) -> DataFrame:
     """Make ``df`` the only stored version of ``days`` in a table partitioned
     by ``date_column``; a day without rows becomes empty and other days stay.
 
     Each day is one overwrite of its partition. The rows are computed once,
-    into the checkpoint folder, and returned from there.
+    into a folder for each day below the checkpoint folder, and returned from
+    there.
     """
-    checkpoint_root(df.sparkSession)
-    rows = df.where(F.col(date_column).isin(list(days))).checkpoint()
+    rows = _staged(df.where(F.col(date_column).isin(list(days))), fresh_work_dir(df.sparkSession, "days"), date_column)
     for day in days:
-        (rows.where(F.col(date_column) == F.lit(day)).drop(date_column).withColumn(BATCH_COLUMN, F.lit(version))
-             .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(BATCH_COLUMN).parquet(f"{path}/{date_column}={day}"))
+        _replace_partition(rows, path, date_column, day, version)
     return rows
 
 
+def compact_partitions(spark: SparkSession, path: str, schema: str, column: str,
+                       merge: Callable[[DataFrame], DataFrame], where: Column | None = None) -> None:
+    """Merge the stored versions of each partition of a table into one.
+
+    ``column`` partitions the table, ``merge`` gives the rows that readers see
+    from all stored ones, and ``where`` limits the partitions. Partitions with a
+    single version are left alone, so a second run changes nothing.
+
+    The merged rows are written aside and noted before any partition is
+    replaced. If a run fails in between, the next one merges them again with
+    what is stored, so nothing is lost, including rows stored since.
+    """
+    notes = f"{path.rstrip('/')}-compactions"
+    runs = stored_rows(spark, notes, "folder string, done boolean").groupBy("folder").agg(F.bool_or("done").alias("done"))
+    unfinished = [row.folder for row in runs.where(~F.col("done")).collect()]
+    rows = stored_rows(spark, path, schema)
+    for folder in unfinished:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(folder).select(*rows.columns))
+    if where is not None:
+        rows = rows.where(where)
+    versions = rows.groupBy(column).agg(F.count_distinct(BATCH_COLUMN).alias("n"))
+    if not unfinished:
+        versions = versions.where(F.col("n") > 1)
+    parts = [row[0] for row in versions.collect()]  # a row for each partition
+    if parts:
+        version, folder = backfill_version("compacted"), fresh_work_dir(spark, "compaction")
+        merged = merge(rows.where(F.col(column).isin(parts))).drop(BATCH_COLUMN)
+        aside = _staged(merged.withColumn(BATCH_COLUMN, F.lit(version)), folder, column)
+        _note_compaction(spark, notes, [(folder, False)])
+        for value in parts:
+            _replace_partition(aside.drop(BATCH_COLUMN), path, column, value, version)
+        unfinished.append(folder)
+    if unfinished:
+        _note_compaction(spark, notes, [(folder, True) for folder in unfinished])
+
+
+def _note_compaction(spark: SparkSession, notes: str, rows: list[tuple[str, bool]]) -> None:
+    upsert_by_key(spark.createDataFrame(rows, "folder string, done boolean"), notes, refresh_version())
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` (a derived table
     recomputed for the partitions a batch touched)."""

@@ -8,6 +8,7 @@ streaming jobs see identical columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,20 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, source: str | DataFrame, name: str,
+def read_table_stream(spark: SparkSession, source: str | DataFrame | Mapping[str, DataFrame], name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an input table as a file stream with its fixed schema.
 
     ``source`` is the folder holding ``<name>.parquet``, or a stream that is
     already open, such as a topic (:func:`shopstream.sources.topics.read_topic`),
-    which is returned as it is. Normally that is a
-    folder of part files, and every new file becomes input of a later
+    which is returned as it is; a job with several inputs takes open streams by
+    table name. Normally the source is a folder of part files, and every new file becomes input of a later
     micro-batch. A table kept as one local Parquet file is read from its
     folder through a file-name filter instead, since a stream source needs a
     folder.
     """
     if isinstance(source, DataFrame):
         return source
+    if isinstance(source, Mapping):
+        return source[name]
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import utc_date_from_millis
 from shopstream.operators.decode import decode_order_lines, valid_orders
-from shopstream.operators.ingest import STARTUP_TOPIC
+from shopstream.operators.ingest import EVENT_TOPIC, STARTUP_TOPIC
 from shopstream.operators.sales import SALE_DETAIL_COLUMNS, match_lines, with_buyer_at_storage
 from shopstream.session import fresh_work_dir
-from shopstream.sources.schemas import ORDER_INFO, STARTUP_LOG
+from shopstream.sources.schemas import EVENT_LOG, ORDER_DETAIL, ORDER_INFO, STARTUP_LOG, USER_INFO
 from shopstream.sources.sinks import stream_version, upsert_by_key
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_table, read_table_stream
 from shopstream.sources.topics import read_topic
-from shopstream.streaming import activity, alerts, ingest, orders, sales, users
+from shopstream.streaming import activity, alerts, devices, ingest, orders, sales, sessions, users
 from shopstream.streaming.runner import AVAILABLE_NOW, last_watermark_ms, run_to_completion
 
 ACTIVE_OUTPUT = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts"]
@@ -136,17 +136,31 @@ def backfill_coupon_alerts_replay(spark: SparkSession, data_dir: str, from_day:
     return alerts.read_alerts(spark, table)
 
 
-def coupon_alert_job_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table after streaming all events and closing the last windows."""
-    work = fresh_work_dir(spark, "alerts")
+def _alert_run(spark: SparkSession, source: str, work: str) -> DataFrame:
     table = f"{work}/alerts"
-    query = run_to_completion(alerts.start_coupon_alerts(spark, data_dir, table, f"{work}/checkpoint",
+    query = run_to_completion(alerts.start_coupon_alerts(spark, source, table, f"{work}/checkpoint",
                                                          AVAILABLE_NOW, state_partitions=_state_partitions(spark)))
     last_batch = (query.lastProgress or {}).get("batchId", 0)
-    alerts.flush_open_windows(spark, data_dir, table, last_watermark_ms(query), last_batch + 1)
+    alerts.flush_open_windows(spark, source, table, last_watermark_ms(query), last_batch + 1)
     return alerts.read_alerts(spark, table)
 
 
+def coupon_alert_job_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table after streaming all events and closing the last windows."""
+    return _alert_run(spark, data_dir, fresh_work_dir(spark, "alerts"))
+
+
+def logs_to_coupon_alerts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table filled from raw collector lines by way of the event topic."""
+    work = fresh_work_dir(spark, "logs-to-alerts")
+    lines = read_table_stream(spark, data_dir, "collector_log")
+    run_to_completion(ingest.start_app_log_collector(spark, lines, f"{work}/topics", f"{work}/rejects",
+                                                     f"{work}/archive", f"{work}/collector", AVAILABLE_NOW))
+    events = read_topic(spark, EVENT_TOPIC, EVENT_LOG, options={"path": f"{work}/topics"})
+    run_to_completion(ingest.start_event_store(spark, events, f"{work}/store", f"{work}/store-checkpoint", AVAILABLE_NOW))
+    return _alert_run(spark, f"{work}/store", work)
+
+
 def collect_app_logs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collector lines as published to the startup and event topics."""
     work = fresh_work_dir(spark, "collector")
@@ -185,3 +199,47 @@ def changes_to_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_completion(orders.start_orders(spark, headers, f"{work}/orders", f"{work}/rejects", f"{work}/checkpoint",
                                           AVAILABLE_NOW))
     return orders.read_orders(spark, f"{work}/orders")
+
+
+def changes_to_sale_detail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale-detail table filled from database change records by way of the order, order-line and user topics."""
+    work = fresh_work_dir(spark, "changes-to-sales")
+    run_to_completion(ingest.start_change_router(spark, read_table_stream(spark, data_dir, "shop_changes"),
+                                                 f"{work}/topics", f"{work}/router", trigger=AVAILABLE_NOW))
+    order_topic, line_topic, user_topic = (
+        read_topic(spark, topic, schema, options={"path": f"{work}/topics"})
+        for topic, schema in (("order", ORDER_INFO), ("order_detail", ORDER_DETAIL), ("user", USER_INFO)))
+    run_to_completion(orders.start_orders(spark, order_topic, f"{work}/orders", f"{work}/rejects", f"{work}/orders-checkpoint",
+                                          AVAILABLE_NOW))
+    table, buyers = f"{work}/sale_detail", f"{work}/users"
+    run_to_completion(sales.start_sale_detail(spark, {"order_info": order_topic, "order_detail": line_topic}, buyers, table,
+                                              f"{work}/checkpoint", AVAILABLE_NOW, state_partitions=_state_partitions(spark)))
+    run_to_completion(users.start_user_dimension(spark, user_topic, buyers, f"{work}/users-checkpoint", AVAILABLE_NOW))
+    sales.refresh_sale_buyers(spark, table, buyers)
+    return sales.read_sale_details(spark, table)
+
+
+def compact_sale_details_replay(spark: SparkSession, data_dir: str, open_from: str = "2024-03-10") -> DataFrame:
+    """Stored sales by day after a compaction. Buyers arrive after the sales, so the table holds many sales twice before."""
+    work = fresh_work_dir(spark, "compact-sales")
+    table = f"{work}/sale_detail"
+    run_to_completion(sales.start_sale_detail(spark, data_dir, f"{work}/users", table, f"{work}/checkpoint", AVAILABLE_NOW,
+                                              state_partitions=_state_partitions(spark)))
+    sales.refresh_sale_buyers(spark, table, _users_run(spark, data_dir, work))
+    sales.compact_sale_details(spark, table, open_from)
+    return sales.stored_sales_by_day(spark, table, open_from)
+
+
+def stream_device_registry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device registry after loading the archived startups and streaming the others."""
+    work = fresh_work_dir(spark, "registry")
+    devices.load_startup_archive(read_table(spark, data_dir, "startup_history"), f"{work}/devices")
+    run_to_completion(devices.start_device_registry(spark, data_dir, f"{work}/devices", f"{work}/checkpoint", AVAILABLE_NOW))
+    return devices.read_device_registry(spark, f"{work}/devices")
+
+
+def stream_device_sessions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table after streaming both logs."""
+    work = fresh_work_dir(spark, "sessions")
+    run_to_completion(sessions.start_device_sessions(spark, data_dir, f"{work}/sessions", f"{work}/checkpoint", AVAILABLE_NOW))
+    return sessions.read_device_sessions(spark, f"{work}/sessions")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["startup_log", "startup_history", "event_log", "log_lines", "change_log", "order_info", "order_detail", "user_info",
-          "provinces"]
+          "provinces", "shop_changes", "collector_log"]
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -9,7 +9,9 @@ centrally.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,3 +43,27 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     ranked = positioned.join(F.broadcast(offsets), "_pid")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("int")) \
         .drop("_pid", "_pos", "_offset")
+
+
+def rows_of_ranks(df: DataFrame, score: str, ties: Sequence[Column], first: int, last: int,
+                  rank_col: str = "rank", bins: int = 4096) -> DataFrame:
+    """The rows with ranks ``first`` to ``last`` by ``score`` descending, then ``ties``, without ranking the others.
+
+    Rows are counted in ``bins`` equal ranges of the score. The counts tell which ranges hold the wanted ranks and how many
+    rows come before them; only the rows of those ranges are sorted, over many tasks if they are many. Scores must not be
+    null, and the order must be total.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
+    lo, hi = rows.agg(F.min(score), F.max(score)).first()
+    if lo is None:
+        return rows.withColumn(rank_col, F.lit(0))
+    width = (hi - lo) / bins or 1.0
+    bin_ = F.floor((F.lit(hi) - F.col(score)) / F.lit(width))
+    counts = sorted(rows.groupBy(bin_.alias("bin")).count().collect())  # at most one row for each range, and one more
+    ends = list(accumulate(n for _, n in counts))
+    from_, to = bisect_right(ends, first - 1), bisect_right(ends, last - 1)
+    before = ends[from_ - 1] if from_ else 0
+    inside = rows.where(bin_.isin([b for b, _ in counts[from_ : to + 1]]))
+    ranked = rank_rows(inside, [F.desc(score), *ties], rank_col).withColumn(rank_col, (F.col(rank_col) + F.lit(before)).cast("int"))
+    return ranked.where(F.col(rank_col).between(first, last))

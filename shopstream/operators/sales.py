@@ -105,18 +105,29 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame,
     return enrich_sales(joined, users).select(*SALE_DETAIL_COLUMNS)
 
 
+def known_versions(user_versions: DataFrame) -> DataFrame:
+    """User versions with the time in which each was the newest that had arrived: from ``known_from`` until before
+    ``known_until``, which is null for the last. A version that arrives after a newer one is never the newest."""
+    arrived = Window.partitionBy("user_id").orderBy("_known_at", F.desc("seq"))
+    rows = user_versions.select(F.col("id").alias("user_id"), "gender", "user_level", "birthday", "seq",
+                                F.col("arrival_ts").alias("_known_at"))
+    newest = F.max("seq").over(arrived.rowsBetween(Window.unboundedPreceding, -1))
+    newer = rows.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col("seq") > F.col("_newest")))
+    return newer.select("user_id", "gender", "user_level", "birthday", F.col("_known_at").alias("known_from"),
+                        F.lead("_known_at").over(arrived).alias("known_until"))
+
+
 def with_buyer_at_storage(sales: DataFrame, user_versions: DataFrame) -> DataFrame:
     """Sale details with the buyer attributes known when they were stored: the
-    newest user version that had arrived by ``stored_at``."""
-    versions = user_versions.select(F.col("id").alias("user_id"), "gender", "user_level", "birthday", "seq",
-                                    F.col("arrival_ts").alias("_known_at"))
-    known = (splittable_join(sales.select("order_detail_id", "user_id", "stored_at"), versions, "user_id", "inner")
-             .where(F.col("_known_at") <= F.col("stored_at")).groupBy("order_detail_id")
-             .agg(F.max_by(F.struct("gender", "user_level", "birthday"), "seq").alias("_user")))
-    birthday = strict_date("_user.birthday")
-    return sales.join(known, "order_detail_id", "left").select(
-        *sales.columns, F.col("_user.gender").alias("user_gender"), F.col("_user.user_level").alias("user_level"),
-        user_age(birthday, F.col("dt")).alias("user_age"))
+    newest user version that had arrived by ``stored_at``. Each sale meets the
+    one version whose range holds that time."""
+    versions = known_versions(user_versions).withColumn("_key", F.xxhash64("user_id")).withColumnRenamed("user_id", "_user")
+    at = F.col("stored_at")
+    holds = (F.col("user_id") == F.col("_user")) & (F.xxhash64("user_id") == F.col("_key")) & (F.col("known_from") <= at) & (
+        F.col("known_until").isNull() | (at < F.col("known_until")))
+    return sales.join(versions, holds, "left").select(
+        *sales.columns, F.col("gender").alias("user_gender"), "user_level",
+        user_age(strict_date("birthday"), F.col("dt")).alias("user_age"))
 
 
 def stale_buyers(stored: DataFrame, users: DataFrame) -> DataFrame:

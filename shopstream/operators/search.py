@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import contains_all_tokens, keyword_tokens, share_pct, to_date, tokens
-from shopstream.operators.ranking import rank_rows
+from shopstream.operators.ranking import rank_rows, rows_of_ranks
 from shopstream.operators.sales import SALE_DETAIL_COLUMNS
 
 BM25_K1 = 1.2
@@ -69,8 +69,8 @@ def paginate(sales: DataFrame, day, keyword: str | None, page: int = 1, size: in
     if page < 1 or size < 1:
         raise ValueError(f"page and size must be at least 1, got page={page}, size={size}")
     first = (page - 1) * size
-    ranked = rank_rows(bm25_scored_hits(sales, day, keyword), relevance_order())
-    rows = ranked.where((F.col("rank") > F.lit(first)) & (F.col("rank") <= F.lit(first + size)))
+    hits = bm25_scored_hits(sales, day, keyword)
+    rows = rows_of_ranks(hits, "score", [F.asc("order_detail_id")], first + 1, first + size)
     return rows.select("rank", *SALE_DETAIL_COLUMNS)
 
 

@@ -7,7 +7,7 @@ every join here is between frames already reduced to one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import utc_date_from_millis, wall_time_as_utc
@@ -81,3 +81,37 @@ def order_value_by_user_level(orders: DataFrame, users: DataFrame) -> DataFrame:
     levels = users.select(F.col("id").alias("user_id"), "user_level")
     return per_buyer.join(levels, "user_id", "left").groupBy("create_date", "user_level").agg(
         F.sum("_orders").alias("orders"), F.sum("_amount").cast("double").alias("order_amount"))
+
+
+def recommend_products(orders: DataFrame, lines: DataFrame, neighbours: int = 20, top: int = 10,
+                       min_accounts: int = 2) -> DataFrame:
+    """For every buyer the ``top`` products not bought yet that other accounts
+    bought along with the buyer's.
+
+    Two products are linked by the number of accounts that bought both, from
+    ``min_accounts`` on. A product's neighbours are those with the highest
+    ``link ** 2 / (buyers of one * buyers of the other)``. A candidate scores
+    the sum of its links to the buyer's products that have it as a neighbour.
+    Ties go to the smaller product id.
+
+    Products with fewer buyers than that leave before pairs are built, each
+    pair within one account; pairs are counted per task before they are
+    shuffled."""
+    buyers = orders.where(F.col("user_id").isNotNull()).select(F.col("id").alias("order_id"), "user_id")
+    bought = (lines.where(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
+                   .join(buyers, "order_id").select("user_id", "sku_id").distinct())
+    accounts = bought.groupBy("sku_id").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_accounts)
+    common = splittable_join(bought, accounts.select("sku_id"), "sku_id", "left_semi")
+    links = (splittable_join(common, common.select("user_id", F.col("sku_id").alias("other")), "user_id", "inner")
+             .where(F.col("sku_id") != F.col("other")).groupBy("sku_id", "other").agg(F.count("*").alias("link"))
+             .where(F.col("link") >= min_accounts))
+    # A product's own buyers are the same for all its links and don't change their order.
+    closeness = F.col("link") * F.col("link") / F.col("accounts")
+    nearest = Window.partitionBy("sku_id").orderBy(closeness.desc(), "other")
+    near = (links.join(accounts.select(F.col("sku_id").alias("other"), "accounts"), "other")
+                 .withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= neighbours))
+    scores = (splittable_join(bought, near.select("sku_id", "other", "link"), "sku_id", "inner")
+              .groupBy("user_id", F.col("other").alias("sku_id")).agg(F.sum("link").alias("score")))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id")
+    ranked = scores.join(bought, ["user_id", "sku_id"], "left_anti").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= top).select("user_id", "rank", "sku_id", "score")

@@ -239,3 +239,13 @@ SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) FILTER (WHERE log =
   count(*) FILTER (WHERE log = 'e') AS events, count(DISTINCT uid) AS accounts
 FROM numbered GROUP BY mid, n
 """
+
+# Exact distinct accounts of the 24 and 168 hours that end with each hour.
+ROLLING_ACCOUNTS_EXACT_SQL = """
+WITH s AS (SELECT DISTINCT ts // 3600000 AS hour, uid FROM (SELECT ts, uid FROM startup_history UNION ALL SELECT ts, uid FROM startup_log)
+           WHERE uid IS NOT NULL),
+hours AS (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM s)
+SELECT make_timestamp(h.hour * 3600000000) AS hour_start,
+  count(DISTINCT uid) FILTER (WHERE s.hour > h.hour - 24) AS day_accounts, count(DISTINCT uid) AS week_accounts
+FROM hours h LEFT JOIN s ON s.hour BETWEEN h.hour - 167 AND h.hour GROUP BY h.hour
+"""

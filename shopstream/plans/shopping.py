@@ -79,3 +79,24 @@ WITH {VALID_ORDERS_CTE}, {CURRENT_USERS_CTE}
 SELECT create_date, user_level, count(*) AS orders, CAST(sum(total_amount) AS DOUBLE) AS order_amount
 FROM valid_orders o LEFT JOIN current_users u ON u.id = o.user_id GROUP BY 1, 2
 """
+
+
+def recommend_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every buyer, from what other accounts bought along with the buyer's."""
+    return ops.recommend_products(_orders(spark, data_dir, "user_id"), read_table(spark, data_dir, "order_detail"))
+
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH {VALID_ORDERS_CTE},
+b AS (SELECT DISTINCT o.user_id, d.sku_id FROM valid_orders o JOIN order_detail d ON d.order_id = o.id
+      WHERE o.user_id IS NOT NULL AND d.sku_id IS NOT NULL),
+sizes AS (SELECT sku_id, count(*) AS n FROM b GROUP BY 1),
+links AS (SELECT x.sku_id AS p, y.sku_id AS c, count(*) AS link FROM b x JOIN b y USING (user_id)
+          WHERE x.sku_id <> y.sku_id GROUP BY 1, 2 HAVING count(*) >= 2),
+near AS (SELECT p, c, link FROM links JOIN sizes i ON i.sku_id = p JOIN sizes j ON j.sku_id = c
+         QUALIFY row_number() OVER (PARTITION BY p ORDER BY link * link / (i.n * j.n) DESC, c) <= 20),
+scores AS (SELECT user_id, c AS sku_id, CAST(sum(link) AS BIGINT) AS score FROM b JOIN near ON p = sku_id
+           WHERE NOT EXISTS (SELECT 1 FROM b o WHERE o.user_id = b.user_id AND o.sku_id = c) GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, sku_id) AS INTEGER) AS rank, sku_id, score
+FROM scores QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, sku_id) <= 10
+"""

@@ -12,6 +12,7 @@ plain files.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -105,11 +106,16 @@ def days_between(first_day, last_day) -> list[dt.date]:
     return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def _folder_text(value) -> str:
+    """A partition value as Spark writes it in folder names."""
+    return re.sub("[\x00-\x1f\"#%'*/:=?\\\\\x7f{\\[\\]^]", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
 def _replace_partition(rows: DataFrame, path: str, column: str, value, version: str) -> None:
     """Make ``rows`` of one partition the only version stored there."""
     (rows.where(F.col(column) == F.lit(value)).drop(column).withColumn(BATCH_COLUMN, F.lit(version))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(BATCH_COLUMN).parquet(f"{path}/{column}={value}"))
+         .partitionBy(BATCH_COLUMN).parquet(f"{path}/{column}={_folder_text(value)}"))
 
 
 def _staged(df: DataFrame, folder: str, column: str) -> DataFrame:

@@ -7,10 +7,9 @@ end plus the lateness bound. Each micro-batch emits the groups it changed
 ``log_date``. Startups later than the bound are dropped by the stream and
 taken in by :func:`backfill_daily_active`.
 
-The hourly table of newly active devices is derived: after each batch the
-hours of every day the batch touched are recounted from the active-device
-table and those day partitions are replaced, so a late, earlier startup
-moves its device to the earlier hour.
+The hourly table of newly active devices holds the changes of each batch: a late,
+earlier startup takes its device from one hour and adds it to another. Readers
+sum the changes, so no day is counted again.
 """
 
 from __future__ import annotations
@@ -22,12 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions import day_range_filter, to_date, utc_date_from_millis, utc_hour_from_millis
 from shopstream.operators.activity import first_startup_per_day
 from shopstream.sources.sinks import (
+    BATCH_COLUMN,
     backfill_version,
     days_between,
     observe_counts,
-    overwrite_partitions,
     read_upserted,
     replace_days,
+    stored_rows,
     stream_version,
     upsert_by_key,
 )
@@ -37,6 +37,7 @@ from shopstream.streaming.runner import start_pipeline
 ACTIVE_COLUMNS = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts", "seq"]
 ACTIVE_DDL = ("log_date date, mid string, uid string, appid string, area string, os string, ch string, "
               "vs string, log_hour string, ts bigint, seq bigint")
+HOURLY_DDL = "log_date date, log_hour string, devices bigint"
 DEFAULT_LATENESS = "1 day"
 
 
@@ -62,16 +63,26 @@ def read_daily_active(spark: SparkSession, table_path: str, days=None) -> DataFr
     return merged.select(*ACTIVE_COLUMNS)
 
 
-def refresh_hourly_active(spark: SparkSession, table_path: str, hourly_path: str, days: list) -> None:
-    """Recount newly active devices per hour of ``days`` and replace those
-    days in ``hourly_path``."""
-    active = read_daily_active(spark, table_path, days)
-    counts = active.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
-    overwrite_partitions(counts, hourly_path, ["log_date"])
+def hourly_active_deltas(spark: SparkSession, table_path: str, stored: DataFrame, version: str, days: list) -> DataFrame:
+    """What one micro-batch changes in the hourly counts of newly active devices.
+
+    ``stored`` holds the batch's rows, already written as ``version``. A device that is new on its day adds one to its hour.
+    One with an earlier startup than known before moves: its old hour loses one and its new hour gains one."""
+    keys = ["log_date", "mid"]
+    current = stored.select(*keys, "log_hour", F.struct("ts", "seq").alias("_at"))
+    known = stored_rows(spark, table_path, ACTIVE_DDL).where(F.col("log_date").isin(days) & (F.col(BATCH_COLUMN) < F.lit(version)))
+    before = known.join(current.select(*keys), keys, "left_semi").groupBy(*keys).agg(
+        F.min(F.struct("ts", "seq", "log_hour")).alias("_old"))
+    moved = current.join(before, keys, "left").where(F.col("_old").isNull() | (F.col("_at") < F.struct("_old.ts", "_old.seq")))
+    gained = moved.select("log_date", "log_hour", F.lit(1).alias("n"))
+    lost = moved.where(F.col("_old").isNotNull()).select("log_date", F.col("_old.log_hour").alias("log_hour"), F.lit(-1).alias("n"))
+    return gained.unionByName(lost).groupBy("log_date", "log_hour").agg(F.sum("n").alias("devices"))
 
 
 def read_hourly_active(spark: SparkSession, hourly_path: str) -> DataFrame:
-    return spark.read.parquet(hourly_path).select("log_date", "log_hour", "devices")
+    """Newly active devices per day and hour: the sum of every batch's changes."""
+    totals = stored_rows(spark, hourly_path, HOURLY_DDL).groupBy("log_date", "log_hour").agg(F.sum("devices").alias("devices"))
+    return totals.where(F.col("devices") > 0)
 
 
 def start_daily_active(spark: SparkSession, source: str | DataFrame, table_path: str, checkpoint: str,
@@ -92,7 +103,8 @@ def start_daily_active(spark: SparkSession, source: str | DataFrame, table_path:
             if hourly_path:
                 # A micro-batch touches a handful of days, bounded by the lateness.
                 days = [row.log_date for row in rows.select("log_date").distinct().collect()]
-                refresh_hourly_active(spark, table_path, hourly_path, days)
+                version = stream_version(batch_id)
+                upsert_by_key(hourly_active_deltas(spark, table_path, rows, version, days), hourly_path, version, ["log_date"])
         finally:
             rows.unpersist()
 
@@ -111,5 +123,6 @@ def backfill_daily_active(spark: SparkSession, source: str, table_path: str, fro
     rows = replace_days(first_startup_per_day(startups).select(*ACTIVE_COLUMNS), table_path, "log_date", days,
                         backfill_version("backfill"))
     if hourly_path:
-        refresh_hourly_active(spark, table_path, hourly_path, days)
+        counts = rows.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
+        replace_days(counts, hourly_path, "log_date", days, backfill_version("backfill"))
     return rows.drop("seq")

@@ -21,7 +21,7 @@ from shopstream.sources.schemas import EVENT_LOG, ORDER_DETAIL, ORDER_INFO, STAR
 from shopstream.sources.sinks import stream_version, upsert_by_key
 from shopstream.sources.tables import read_table, read_table_stream
 from shopstream.sources.topics import read_topic
-from shopstream.streaming import activity, alerts, devices, ingest, orders, sales, sessions, users
+from shopstream.streaming import accounts, activity, alerts, devices, history, ingest, orders, sales, sessions, users
 from shopstream.streaming.runner import AVAILABLE_NOW, last_watermark_ms, run_to_completion
 
 ACTIVE_OUTPUT = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts"]
@@ -243,3 +243,26 @@ def stream_device_sessions_replay(spark: SparkSession, data_dir: str) -> DataFra
     work = fresh_work_dir(spark, "sessions")
     run_to_completion(sessions.start_device_sessions(spark, data_dir, f"{work}/sessions", f"{work}/checkpoint", AVAILABLE_NOW))
     return sessions.read_device_sessions(spark, f"{work}/sessions")
+
+
+def changes_to_user_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user, kept from the database change records."""
+    work = fresh_work_dir(spark, "user-history")
+    run_to_completion(history.start_user_history(spark, data_dir, f"{work}/users", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return history.read_user_history(spark, f"{work}/users")
+
+
+def mirror_shop_tables_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of all shop tables, kept from the database change records."""
+    work = fresh_work_dir(spark, "mirror")
+    run_to_completion(history.start_mirror(spark, data_dir, f"{work}/tables", f"{work}/rejects", f"{work}/checkpoint",
+                                           trigger=AVAILABLE_NOW))
+    return history.read_mirror(spark, f"{work}/tables")
+
+
+def approx_rolling_accounts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts active in the last 24 hours and 7 days at every hour, estimated from stored hourly summaries."""
+    table = f"{fresh_work_dir(spark, 'accounts')}/hours"
+    accounts.load_account_archive(read_table(spark, data_dir, "startup_history"), table)
+    run_to_completion(accounts.start_account_summaries(spark, data_dir, table, f"{table}-checkpoint", AVAILABLE_NOW))
+    return accounts.rolling_accounts(spark, table)

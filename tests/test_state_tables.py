@@ -7,13 +7,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.plans import activity, alerts, sales as sale_plans
+from shopstream.operators.ranking import rows_of_ranks
+from shopstream.plans import activity, alerts, changes, sales as sale_plans
 from shopstream.sources import sinks
 from shopstream.sources.tables import read_table
 from shopstream.streaming import alerts as alert_jobs
-from shopstream.streaming import devices, sales, sessions
+from shopstream.streaming import accounts, devices, history, replay, sales, sessions
 from shopstream.streaming.runner import AVAILABLE_NOW, run_to_completion
-from tests.oracle import assert_same, spark_rows, sorted_rows
+from tests.oracle import assert_same, duckdb_rows, norm, spark_rows, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,57 @@ def test_compaction_survives_a_failure(spark, sf_odd, tmp_path, monkeypatch):
         assert all(r.stored_rows == (r.sales if r.closed else None) for r in days) and any(r.closed for r in days)
     assert spark.read.parquet(table).where("dt >= '2024-03-07'").count() == open_rows
     assert sales.read_sale_details(spark, table).where("order_detail_id = 'late'").count() == 1
+
+
+@pytest.fixture(scope="module")
+def mixed_changes(spark, sf_odd, tmp_path_factory):
+    """The change log in three files of mixed times, some records being in two. One with unusable rows is made up."""
+    folder = str(tmp_path_factory.mktemp("mixed-changes"))
+    rows, order = read_table(spark, sf_odd, "shop_changes"), F.pmod(F.xxhash64("change_id"), F.lit(10))
+    time_ = rows.agg(F.max("executed_at")).first()[0]
+    images = [None, "{", '{"login_name": "x"}']
+    rows = rows.union(spark.createDataFrame([(10**9, "shop", "user_info", "ROWDATA", "INSERT", time_, images)] * 2, rows.schema))
+    for part in range(3):
+        rows.where((order % 3 == part) | (order == 9)).coalesce(1).write.mode("append").parquet(f"{folder}/shop_changes.parquet")
+        time.sleep(1.1)
+    return folder
+
+
+def test_mirror_in_any_order(spark, sf_odd, mixed_changes, tmp_path):
+    table = str(tmp_path / "tables")
+    for _ in range(2):
+        run_to_completion(history.start_mirror(spark, mixed_changes, table, str(tmp_path / "rejects"), str(tmp_path / "checkpoint"),
+                                               trigger=AVAILABLE_NOW, max_files_per_trigger=1))
+        assert_same(history.read_mirror(spark, table), sf_odd, changes.MIRROR_SQL)
+        history.compact_mirror(spark, table)
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert sorted(r.pos for r in rejects.collect()) == [0, 1, 2]
+
+
+def test_user_history_in_any_order(spark, sf_odd, mixed_changes, tmp_path):
+    table = str(tmp_path / "users")
+    run_to_completion(history.start_user_history(spark, mixed_changes, table, str(tmp_path / "checkpoint"), trigger=AVAILABLE_NOW,
+                                                 max_files_per_trigger=1))
+    assert_same(history.read_user_history(spark, table), sf_odd, changes.USER_HISTORY_SQL)
+    history.compact_user_history(spark, table)
+    assert_same(history.read_user_history(spark, table), sf_odd, changes.USER_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "sf_odd"])
+def test_rolling_accounts_are_within_the_bound(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    _, exact = duckdb_rows(data_dir, activity.ROLLING_ACCOUNTS_EXACT_SQL)
+    expected = {norm(r[0]): r[1:] for r in exact}
+    found = {r[0]: r[1:] for r in spark_rows(replay.approx_rolling_accounts_replay(spark, data_dir))}
+    assert found.keys() == expected.keys()
+    assert all(abs(a - b) <= max(0.05 * b, 2) for hour in found for a, b in zip(found[hour], expected[hour]))
+
+
+@pytest.mark.parametrize("scores", [1, 7, 100_000])
+def test_rows_of_ranks(spark, scores):
+    """Pages at any depth hold the rows that a full sort gives, with many ties and with none."""
+    rows = spark.range(5000).select("id", (F.pmod(F.xxhash64("id"), F.lit(scores)) / 3).alias("score")).persist()
+    ranked = [r.id for r in rows.orderBy(F.desc("score"), "id").collect()]
+    for first, last in ((1, 10), (2491, 2520), (4995, 5004), (6000, 6010)):
+        found = rows_of_ranks(rows, "score", [F.asc("id")], first, last).orderBy("rank").collect()
+        assert [(r.rank, r.id) for r in found] == list(enumerate(ranked, 1))[first - 1 : last]

@@ -32,6 +32,7 @@ TEXT_BYTES = 1 << 19
 OCCURRENCE_BYTES = 1 << 21
 #: Bits of the table that tells frequent phrases from others: 16 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 27
+RANKED_PARTS = 32
 GAP = 0  # stands between words that are not neighbours
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -280,10 +281,13 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
         phrase = F.concat_ws(" ", *[f"word{i}" for i in range(1, length + 1)]).alias("phrase")
         kept = kept.select("lang", phrase, "a", "l", "r", "score")
         found = kept if found is None else found.union(kept)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    first = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # A language's phrases are ranked in parts first, so that one task gets no more than the best of each part.
+    for keys in (["lang", "part"], ["lang"]):
+        found = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+        found = found.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return first.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    return found.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
 def phrases_query(spark: SparkSession, data_dir: str) -> DataFrame:

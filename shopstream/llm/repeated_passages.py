@@ -178,4 +178,6 @@ def remove_repeated(docs: DataFrame, size: int = 400) -> DataFrame:
 
 def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated passages of 400 bytes from all documents."""
-    return remove_repeated(documents(spark, data_dir), 400).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    found = remove_repeated(documents(spark, data_dir), 400).withColumn("kept_sha256", F.sha2("kept", 256))
+    # A cut may fall inside a character, whose remaining bytes are then shown by a replacement character.
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

@@ -13,15 +13,17 @@ from tokenizers import Tokenizer
 CACHED_WORDS = 500_000
 #: Words that the tokenizer gets as one text; longer texts take it longer for each word.
 JOINED_WORDS = 64
-SEPARATOR = "\x01"
+#: Characters at which Python splits words, though tokenizers don't take them for white space.
+NO_SPACES = "\x1c\x1d\x1e\x1f"
+WORD_END = "</w>"
 
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, the same ids that the tokenizer gives for the whole text.
 
     Token boundaries always fall between a word and the space that follows it, so ids of words can be joined. Texts
-    where that does not hold (two spaces in a row, special tokens, the separator itself) are encoded as a whole.
-    A byte-level tokenizer keeps a word's leading space; others must drop white space.
+    where that does not hold (special tokens, two spaces in a row where spaces are kept) are encoded as a whole.
+    A byte-level tokenizer keeps a word's leading space; others must drop white space and mark the last token of a word.
     """
 
     def __init__(self, definition: str):
@@ -29,20 +31,20 @@ class WordEncoder:
         parsed = json.loads(definition)
         self.special = [t["content"] for t in parsed["added_tokens"]]
         self.keeps_spaces = (parsed["pre_tokenizer"] or {}).get("type") == "ByteLevel"
-        if self.keeps_spaces:
-            vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-            self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self.opens_word[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
-        else:
-            (self.separator_id,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.at_edge = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that open a word, or else close one
+        edge = (lambda token: token[0] == "Ġ") if self.keeps_spaces else (lambda token: token.endswith(WORD_END))
+        self.at_edge[[i for token, i in vocabulary.items() if edge(token)]] = True
         self.marks = dict(zip(",.", self._ids([",", "."])))
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
-        whole = ["  " in t or SEPARATOR in t or any(s in t for s in self.special) for t in texts]
-        words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
+        apart = [*self.special, *(["  "] if self.keeps_spaces else NO_SPACES)]
+        whole = [any(s in t for s in apart) for t in texts]
+        space = " " if self.keeps_spaces else None  # None: any white space
+        words = [[] if w else t.split(space) for t, w in zip(texts, whole)]
         first = [w.pop(0) if w and self.keeps_spaces else "" for w in words]  # has no space before it
         direct = self._ids([t if w else f for t, w, f in zip(texts, whole, first)])
         known = [list(map(self.young.get, w)) for w in words]
@@ -70,6 +72,10 @@ class WordEncoder:
             else:
                 words.add(stem)
         unknown = list(words)
+        if not self.keeps_spaces:  # other words may have several tokens that close a word
+            mixed = [w for w in unknown if not w.isalpha()]
+            found.update(zip(mixed, self._ids(mixed)))
+            unknown = [w for w in unknown if w.isalpha()]
         for at in range(0, len(unknown), JOINED_WORDS):
             part = unknown[at : at + JOINED_WORDS]
             found.update(zip(part, self._split(part)))
@@ -81,21 +87,15 @@ class WordEncoder:
 
     def _split(self, words: list[str]) -> list[bytes]:
         """Encode many words as one text and cut its ids at the word boundaries."""
-        if self.keeps_spaces:
-            ids = self._joined(" " + " ".join(words))
-            cuts = np.flatnonzero(self.opens_word[ids])
-        else:
-            ids = self._joined(SEPARATOR + " " + f" {SEPARATOR} ".join(words))
-            cuts = np.flatnonzero(ids == self.separator_id)
-        if len(cuts) != len(words) or "" in words:
-            return self._ids([" " + w if self.keeps_spaces else w for w in words])
-        skip = 0 if self.keeps_spaces else 1
-        data, ends = ids.tobytes(), [*(4 * cuts[1:]).tolist(), 4 * len(ids)]
-        return [data[4 * a + 4 * skip : b] for a, b in zip(cuts.tolist(), ends)]
-
-    def _joined(self, text: str) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
+        lead = " " if self.keeps_spaces else ""
+        (found,) = self.tokenizer.encode_batch_fast([lead + " ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        edges = np.flatnonzero(self.at_edge[ids])
+        if len(edges) != len(words) or "" in words:
+            return self._ids([lead + w for w in words])
+        cuts = (4 * edges).tolist() + [4 * len(ids)] if self.keeps_spaces else [0, *(4 * edges + 4).tolist()]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=2)

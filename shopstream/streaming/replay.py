@@ -21,7 +21,7 @@ from shopstream.sources.schemas import EVENT_LOG, ORDER_DETAIL, ORDER_INFO, STAR
 from shopstream.sources.sinks import stream_version, upsert_by_key
 from shopstream.sources.tables import read_table, read_table_stream
 from shopstream.sources.topics import read_topic
-from shopstream.streaming import accounts, activity, alerts, devices, history, ingest, orders, sales, sessions, users
+from shopstream.streaming import accounts, activity, alerts, counts, devices, history, ingest, orders, sales, sessions, users
 from shopstream.streaming.runner import AVAILABLE_NOW, last_watermark_ms, run_to_completion
 
 ACTIVE_OUTPUT = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts"]
@@ -83,6 +83,15 @@ def stream_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.read_orders(spark, _orders_run(spark, data_dir)["orders"])
 
 
+def stream_filter_counts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the rows that the active-device and order jobs receive, per day of arrival."""
+    work = fresh_work_dir(spark, "filter-counts")
+    for job in counts.INPUTS:
+        run_to_completion(counts.start_filter_counts(spark, data_dir, job, f"{work}/{job}", f"{work}/{job}-checkpoint", AVAILABLE_NOW))
+    found = [counts.read_filter_counts(spark, f"{work}/{job}", job) for job in counts.INPUTS]
+    return found[0].unionByName(found[1])
+
+
 def stream_hourly_revenue_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and order value per day and hour, as the stream maintains them."""
     return orders.read_hourly_revenue(spark, _orders_run(spark, data_dir)["hourly"])

@@ -2,8 +2,9 @@
 
 Both use one step, a Spark join: every row meets the neighbours of the best neighbours that it has not looked behind
 yet, and keeps the best of all. In NN-descent the rows are all vectors and the graph improves from step to step. In a
-search the rows are the queries, the graph stays, and longer lists are kept. Vectors travel whole, in single precision,
-so that near copies differ and one large vector doesn't blur the others; all that a search keeps is scored in double.
+search the rows are the queries, the graph stays, and longer lists are kept. Vectors travel as two-byte numbers, each
+with a scale of its own, so that near copies differ and one large vector doesn't blur the others; all that a search keeps
+is scored in double precision with the original vectors.
 """
 
 from __future__ import annotations
@@ -33,12 +34,13 @@ STATE = "id long, code binary, near array<long>, score array<float>, seen array<
 
 
 def codes(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Equally long binary values as rows of single-precision numbers."""
+    """The vectors of equally long codes, in single precision."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     _, ends, values = column.buffers()
     ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(values, np.uint8)[ends[0] : ends[-1]].view(np.float32).reshape(len(column), -1)
+    rows = np.frombuffer(values, np.uint8)[ends[0] : ends[-1]].view(np.int16).reshape(len(column), -1)
+    return rows[:, :-2] * np.ascontiguousarray(rows[:, -2:]).view(np.float32)
 
 
 def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -180,13 +182,20 @@ def _pair(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def encoded(vectors: DataFrame, largest: float) -> DataFrame:
-    """``(id, code)``: components in single precision, scaled down only where products would overflow."""
-    factor = np.float32(min(1.0, LARGEST / largest) if largest else 1.0)
+    """``(id, code)``: components as shares of the vector's largest one, in two bytes each, and then their scale.
+
+    Scales are smaller only where products would overflow.
+    """
+    factor = min(1.0, LARGEST / largest) if largest else 1.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            scaled = matrix(batch["vector"]).astype(np.float32) * factor
-            yield {"id": batch["id"], "code": [row.tobytes() for row in scaled]}
+            if batch.num_rows:
+                rows = matrix(batch["vector"]).astype(np.float64)
+                unit = np.abs(rows).max(axis=1, keepdims=True) / 32767
+                shares, scales = np.rint(rows / unit).astype(np.int16), (unit * factor).astype(np.float32)
+                code = np.concatenate([shares, scales.view(np.int16)], axis=1)
+                yield {"id": batch["id"], "code": [row.tobytes() for row in code]}
 
     return map_arrow(vectors.select("id", "vector"), run, "id long, code binary")
 

@@ -2,13 +2,14 @@
 
 A text's subwords are the three- and four-byte strings of its words, word ends included. Each hashes to an embedding;
 their mean goes through a linear softmax. Both are fitted with numpy by stochastic gradient descent on a bounded
-sample of labelled rows. A temperature, fitted on rows that training leaves out, makes scores match how often
-predictions are right; texts scored lower than nearly all of those rows are rejected.
+sample of labelled rows. Rows that training leaves out calibrate the rest: a temperature makes scores match how often
+predictions are right, and texts are rejected that score lower than nearly all of those rows, or that hold many more
+subwords never seen in training, as texts in an unknown language do even where their score is high.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,14 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 #: About this many labelled rows are fitted, shared out evenly over the languages.
 SAMPLE_ROWS = 6000
-#: Longer texts are not fitted; they are predicted like all others.
+#: Of longer texts a stretch of this length is fitted. Whole texts are predicted.
 SAMPLE_CHARS = 100_000
-#: Share of known texts that may score below the rejection threshold.
-REJECTED_SHARE = 0.0002
+#: Share of the calibration rows, some of them odd, that doesn't count for what is usual.
+UNUSUAL_SHARE = 0.005
+#: Known texts may have up to this many times the usual number of new subwords.
+NEW_SUBWORDS = 3.0
+#: Names, links and numbers are new however much was learnt, so at least this share of the subwords is expected to be.
+LEAST_NEW_SHARE = 0.01
 UNDETERMINED = "und"
 
 #: ASCII letters become lower case, other ASCII characters a space.
@@ -59,17 +64,23 @@ class LanguageModel:
     logits: np.ndarray  # a row for each bucket: its embedding through the linear layer, over the temperature
     bias: np.ndarray
     threshold: float
+    seen: np.ndarray  # for each bucket whether training saw it
+    new_share: float = 1.0  # of the subwords of known texts
+    most_new: float = np.inf
 
-    def scores(self, text: str) -> np.ndarray:
-        found = subwords(text)
-        return _softmax((self.logits[found].mean(axis=0) if len(found) else 0) + self.bias)
+    def newness(self, found: np.ndarray) -> float:
+        """How many new subwords a text has against the number expected, which chance lets vary in short texts."""
+        expected = self.new_share * len(found)
+        return float((~self.seen[found]).sum() / (expected + 2 * np.sqrt(expected) + 2))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its score; ``und`` and 0 for null and texts without a letter."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its score and whether it is accepted; ``und``, 0 and no for null and texts without a letter."""
         if not has_letter(text) or not self.languages:
-            return UNDETERMINED, 0.0
-        scores = self.scores(text)
-        return self.languages[scores.argmax()], float(scores.max())
+            return UNDETERMINED, 0.0, False
+        found = subwords(text)
+        scores = _softmax((self.logits[found].mean(axis=0) if len(found) else 0) + self.bias)
+        score = float(scores.max())
+        return self.languages[scores.argmax()], score, score >= self.threshold and self.newness(found) <= self.most_new
 
 
 def _excerpts(texts: list[str], random: np.random.Generator) -> list[np.ndarray]:
@@ -88,7 +99,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
     rows = [(t, y) for t, y in zip(texts, labels) if has_letter(t)]
     languages = sorted({y for _, y in rows})
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0, np.zeros(BUCKETS, bool))
     random = np.random.default_rng(seed)
     rows = [rows[i] for i in random.permutation(len(rows))]
     kept_out = rows[: len(rows) // 5] or rows
@@ -115,13 +126,17 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 2.
             np.add.at(embedding, buckets, -step * np.repeat(back, sizes, axis=0))
             weights -= step / len(batch) * mean.T @ error
             bias -= step / len(batch) * error.sum(axis=0)
-    model = LanguageModel(languages, (embedding @ weights).astype(np.float32), bias, 0.0)
+    seen = np.zeros(BUCKETS, bool)
+    for text, _ in rows:
+        seen[subwords(text)] = True
+    model = LanguageModel(languages, (embedding @ weights).astype(np.float32), bias, 0.0, seen)
     return calibrate(model, *zip(*kept_out))
 
 
 def calibrate(model: LanguageModel, texts: list[str], labels: list[str]) -> LanguageModel:
-    """Fit the temperature to the rows' likelihood, and the threshold below which few of them score."""
-    raw = np.array([model.logits[b].mean(axis=0) + model.bias if len(b := subwords(t)) else model.bias for t in texts])
+    """Fit the temperature to the rows' likelihood, and the bounds of scores and new subwords to what is usual in them."""
+    found = [subwords(t) for t in texts]
+    raw = np.array([model.logits[b].mean(axis=0) + model.bias if len(b) else model.bias for b in found])
     target = np.array([model.languages.index(y) for y in labels])
     rows = np.arange(len(target))
 
@@ -129,21 +144,25 @@ def calibrate(model: LanguageModel, texts: list[str], labels: list[str]) -> Lang
         return -np.log(np.maximum(_softmax(raw / temperature)[rows, target], 1e-12)).mean()
 
     best = min(np.geomspace(0.25, 8, 41), key=loss)
-    threshold = min(0.5, float(np.quantile(_softmax(raw / best).max(axis=1), REJECTED_SHARE)))
-    return LanguageModel(model.languages, (model.logits / best).astype(np.float32), model.bias / best, threshold)
+    threshold = min(0.5, float(np.quantile(_softmax(raw / best).max(axis=1), UNUSUAL_SHARE)))
+    new_share = max(LEAST_NEW_SHARE, sum(int((~model.seen[b]).sum()) for b in found) / max(1, sum(map(len, found))))
+    model = LanguageModel(model.languages, (model.logits / best).astype(np.float32), model.bias / best, threshold, model.seen, new_share)
+    usual = np.quantile([model.newness(b) for b in found], 1 - UNUSUAL_SHARE)
+    return replace(model, most_new=NEW_SUBWORDS * max(1.0, float(usual)))
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
     """Train on ``text`` and ``lang`` of a bounded sample, drawn by a hash of the text. Null labels are left out."""
     rows = labelled.select("text", "lang").where("lang is not null and text is not null")
-    rows = rows.where(F.length("text") <= SAMPLE_CHARS)
     counts = dict(rows.groupBy("lang").count().collect())  # a row for each language
     each = SAMPLE_ROWS / max(1, len(counts))
     share = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 20)) / (1 << 20)
     keep = F.lit(False)
     for language, n in counts.items():
         keep = keep | ((F.col("lang") == language) & (share < each / n))
-    sample = sorted(map(tuple, rows.where(keep).dropDuplicates().collect()))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)) + 1
+    stretch = F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS))
+    sample = sorted(map(tuple, rows.where(keep).select(stretch, "lang").dropDuplicates().collect()))
     return train([t for t, _ in sample], [y for _, y in sample])
 
 
@@ -157,9 +176,7 @@ def identify(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
-        found["accepted"] = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= shared.value.threshold)
-        return found
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "accepted"])
 
     return predict(text)
 

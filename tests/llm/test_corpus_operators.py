@@ -81,6 +81,14 @@ def test_language_on_held_out_rows(spark, sf_medium):
     assert (rows.lang == rows.lang_pred).mean() > 0.97 and rows.accepted.mean() > 0.99
 
 
+def test_unknown_language_is_rejected(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang is not null and length(text) > 300")
+    model = language.fit(docs.where("lang != 'de' and doc_id % 5 != 0"))
+    rows = docs.where("lang = 'de' or doc_id % 5 = 0").select("lang", language.identify(docs["text"], model, spark).alias("x"))
+    accepted = rows.select("lang", "x.accepted").toPandas().groupby("lang").accepted.mean()
+    assert accepted["de"] < 0.05 and accepted.drop("de").min() > 0.95
+
+
 def test_quality_on_labelled_rows(spark, sf_medium):
     found = quality.quality_query(spark, sf_medium)
     rows = found.join(spark.read.parquet(f"{sf_medium}/labels.parquet"), "doc_id").toPandas()

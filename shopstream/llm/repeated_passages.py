@@ -84,18 +84,29 @@ def find_stretches(docs: DataFrame, size: int) -> DataFrame:
 def repeated_starts(pieces: list[bytes], size: int) -> np.ndarray:
     """For every place of the joined pieces whether the string of ``size`` bytes there starts again at another place.
 
-    Strings that cross the end of a piece don't count. Equal ones are neighbours among the sorted suffixes.
+    Strings that cross the end of a piece don't count. Strings whose hash occurs once can't occur again; the bytes of all
+    others are sorted by suffixes, which makes equal strings neighbours.
     """
-    data, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces])
-    whole = np.ones(len(data), bool)
-    for end in ends.tolist():
-        whole[end - size + 1 : end] = False
-    order = np.array(sorted_suffixes(data))
-    order = order[whole[order]]
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    again, likely = np.zeros(len(data), bool), np.ones(len(data), bool)
+    for end in np.cumsum([len(p) for p in pieces]).tolist():
+        likely[end - size + 1 : end] = False
+    starts = np.flatnonzero(likely)
+    _, which, times = np.unique(string_hashes(data, size)[starts], return_inverse=True, return_counts=True)
+    likely[starts[times[which] == 1]] = False
+    starts = np.flatnonzero(likely)
+    if not len(starts):
+        return again
+    change = np.zeros(len(data) + 1, np.int64)
+    change[starts] += 1
+    change[starts + size] -= 1
+    kept = np.flatnonzero(np.cumsum(change[:-1]))
+    left = data[kept].tobytes()
+    order = np.array(sorted_suffixes(left))
+    order = order[likely[kept[order]]]
     places = order.tolist()
-    same = np.array([data[x : x + size] == data[y : y + size] for x, y in zip(places, places[1:])], bool)
-    again = np.zeros(len(data), bool)
-    again[order] = np.append(same, False) | np.append(False, same)
+    same = np.array([left[x : x + size] == left[y : y + size] for x, y in zip(places, places[1:])], bool)
+    again[kept[order]] = np.append(same, False) | np.append(False, same)
     return again
 
 

@@ -36,3 +36,8 @@ def test_router_takes_large_change_ids(spark, orders_by_change):
     got = replay.route_db_changes_replay(spark, orders_by_change).collect()
     assert sorted((r.change_id, r.pos, r.id) for r in got) == [
         (LARGEST - 1, 0, "1"), (LARGEST - 1, 1, "2"), (LARGEST, 0, "1"), (LARGEST, 1, "1")]
+
+
+def test_last_inserted_order_wins_with_large_change_ids(spark, orders_by_change):
+    got = replay.changes_to_orders_replay(spark, orders_by_change).collect()
+    assert sorted((r.id, r.user_id) for r in got) == [("1", "last"), ("2", "only")]

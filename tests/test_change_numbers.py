@@ -41,3 +41,12 @@ def test_router_takes_large_change_ids(spark, orders_by_change):
 def test_last_inserted_order_wins_with_large_change_ids(spark, orders_by_change):
     got = replay.changes_to_orders_replay(spark, orders_by_change).collect()
     assert sorted((r.id, r.user_id) for r in got) == [("1", "last"), ("2", "only")]
+
+
+def test_sale_details_with_large_change_ids(spark, tmp_path):
+    line = {"id": "7", "order_id": "1", "sku_id": "3", "order_price": "2.50"}
+    _store(spark, tmp_path, "shop_changes", [
+        (LARGEST - 3, _order("1", "u")), (LARGEST - 2, ("order_detail", line)),
+        (LARGEST, ("user_info", {"id": "u", "gender": "F"})), (LARGEST - 1, ("user_info", {"id": "u", "gender": "M"}))])
+    got = replay.changes_to_sale_detail_replay(spark, str(tmp_path)).collect()
+    assert [(r.order_detail_id, r.order_id, r.user_gender) for r in got] == [("7", "1", "F")]

@@ -7,6 +7,7 @@ import pytest
 from shopstream.operators import spread
 from shopstream.plans import ingest
 from shopstream.sources.tables import read_table
+from tests.oracle import assert_same
 
 
 @pytest.fixture
@@ -22,3 +23,9 @@ def _shuffles_into_enough(frame, rows, capsys):
 def test_decoded_events_are_spread(spark, sf_odd, few_rows_a_task, capsys):
     decoded = ingest.decode_event_logs_query(spark, sf_odd)
     assert _shuffles_into_enough(decoded, read_table(spark, sf_odd, "event_log").count(), capsys)
+
+
+def test_ingest_counts_are_spread(spark, sf_odd, few_rows_a_task, capsys):
+    counts = ingest.ingest_counts_query(spark, sf_odd)
+    assert _shuffles_into_enough(counts, read_table(spark, sf_odd, "order_info").count(), capsys)
+    assert_same(counts, sf_odd, ingest.INGEST_COUNTS_SQL)

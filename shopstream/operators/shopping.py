@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import utc_date_from_millis, wall_time_as_utc
 from shopstream.operators.joins import splittable_join
+from shopstream.operators.pairs import count_pairs
+from shopstream.operators.spread import tasks_for
+from shopstream.session import checkpoint_root
 
 FUNNEL_STAGES = {"clicked": "clickItem", "carted": "addCart", "took_coupon": "coupon"}
+#: Up to this size a table of short rows goes to every task, so that the other side of a join stays where it is.
+SMALL_TABLE_ROWS = 500_000
 
 
 def event_funnel_by_day(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -94,24 +99,27 @@ def recommend_products(orders: DataFrame, lines: DataFrame, neighbours: int = 20
     the sum of its links to the buyer's products that have it as a neighbour.
     Ties go to the smaller product id.
 
-    Products with fewer buyers than that leave before pairs are built, each
-    pair within one account; pairs are counted per task before they are
-    shuffled."""
+    Products with fewer buyers than that leave before links are counted."""
+    checkpoint_root(orders.sparkSession)
     buyers = orders.where(F.col("user_id").isNotNull()).select(F.col("id").alias("order_id"), "user_id")
     bought = (lines.where(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
-                   .join(buyers, "order_id").select("user_id", "sku_id").distinct())
-    accounts = bought.groupBy("sku_id").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_accounts)
-    common = splittable_join(bought, accounts.select("sku_id"), "sku_id", "left_semi")
-    links = (splittable_join(common, common.select("user_id", F.col("sku_id").alias("other")), "user_id", "inner")
-             .where(F.col("sku_id") != F.col("other")).groupBy("sku_id", "other").agg(F.count("*").alias("link"))
-             .where(F.col("link") >= min_accounts))
+                   .join(buyers, "order_id").select("user_id", "sku_id").distinct().checkpoint())
+    products = (bought.groupBy("sku_id").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_accounts)
+                      .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    links = count_pairs(bought, products, "user_id", "sku_id", min_accounts)
     # A product's own buyers are the same for all its links and don't change their order.
-    closeness = F.col("link") * F.col("link") / F.col("accounts")
-    nearest = Window.partitionBy("sku_id").orderBy(closeness.desc(), "other")
-    near = (links.join(accounts.select(F.col("sku_id").alias("other"), "accounts"), "other")
-                 .withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= neighbours))
-    scores = (splittable_join(bought, near.select("sku_id", "other", "link"), "sku_id", "inner")
-              .groupBy("user_id", F.col("other").alias("sku_id")).agg(F.sum("link").alias("score")))
+    closeness = F.col("groups") * F.col("groups") / F.col("accounts")
+    nearest = Window.partitionBy("a").orderBy(closeness.desc(), "other")
+    near = (links.join(products.select(F.col("number").alias("b"), F.col("sku_id").alias("other"), "accounts"), "b")
+                 .withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= neighbours)
+                 .join(products.select(F.col("number").alias("a"), "sku_id"), "a")
+                 .select("sku_id", "other", F.col("groups").alias("link")).checkpoint())
+    # A product names itself without a link, which marks what an account has already.
+    named = near.union(near.select("sku_id", "sku_id", F.lit(None).cast("long")).distinct())
+    tasks = tasks_for(bought.count() * neighbours, bought.sparkSession.sparkContext.defaultParallelism)
+    scores = (bought.repartition(tasks, "user_id").join(F.broadcast(named) if near.count() <= SMALL_TABLE_ROWS else named, "sku_id")
+                    .groupBy("user_id", F.col("other").alias("sku_id"))
+                    .agg(F.sum("link").alias("score"), F.bool_or(F.col("link").isNull()).alias("_owned")).where(~F.col("_owned")))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id")
-    ranked = scores.join(bought, ["user_id", "sku_id"], "left_anti").withColumn("rank", F.row_number().over(best))
+    ranked = scores.withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= top).select("user_id", "rank", "sku_id", "score")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from shopstream.operators import spread
-from shopstream.plans import ingest
+from shopstream.plans import ingest, sales
 from shopstream.sources.tables import read_table
+from shopstream.streaming import replay
 from tests.oracle import assert_same
 
 
@@ -29,3 +30,15 @@ def test_ingest_counts_are_spread(spark, sf_odd, few_rows_a_task, capsys):
     counts = ingest.ingest_counts_query(spark, sf_odd)
     assert _shuffles_into_enough(counts, read_table(spark, sf_odd, "order_info").count(), capsys)
     assert_same(counts, sf_odd, ingest.INGEST_COUNTS_SQL)
+
+
+def test_a_large_job_gets_a_session_with_enough_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(spread.session_for(spark, 100 * spread.ROWS_PER_TASK).conf.get("spark.sql.shuffle.partitions")) == 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_stored_sales_are_spread(spark, sf_small, few_rows_a_task, capsys):
+    stored = replay.stream_sale_detail_replay(spark, sf_small)
+    assert _shuffles_into_enough(stored, stored.count(), capsys)
+    assert_same(stored, sf_small, sales.SALE_DETAIL_SQL)

@@ -161,3 +161,9 @@ def test_hourly_revenue_deltas(spark, tmp_path):
     run(second, 1)  # the same batch retried
     got = sorted((r.create_hour, r.orders, r.order_amount) for r in orders.read_hourly_revenue(spark, hourly).collect())
     assert got == [("10", 2, 6.5), ("12", 1, 4.0)]
+
+
+def test_sale_stream_runs_no_batch_without_rows(spark, sf_small, tmp_path):
+    run_to_completion(sales.start_sale_detail(spark, sf_small, f"{tmp_path}/users", f"{tmp_path}/sales", f"{tmp_path}/checkpoint",
+                                              AVAILABLE_NOW, state_partitions=2))
+    assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]

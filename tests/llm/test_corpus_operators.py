@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopstream.llm import cover_tree, language, mixing, neighbour_graph, packing, personal_data, quality, repeated_passages, simhash, suffixes, token_shards
@@ -221,6 +222,16 @@ def test_repeated_passages(spark):
         assert row.n_removed == gone.sum() and zlib.crc32(row.kept) == zlib.crc32(bytes(np.frombuffer(b, np.uint8)[~gone]))
 
 
+def test_rows_of_a_frequent_key_stay_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 20_000, 1, 4).selectExpr("id", "if(id % 2 = 0, -1, id % 5000) AS key")
+    counts = rows.groupBy("key").agg(F.count("*").alias("times")).where("key < 100")
+    found = repeated_passages.join_counts(rows, counts, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == [i for i in range(20_000) if i % 2 == 0 or i % 5000 < 100]
+    assert found[found.key == -1].groupby("task").size().tolist() == [2500] * 4
+
+
 def test_empty_tables(spark):
     docs = make_documents(spark, ["a"]).where("false")
     tables = [

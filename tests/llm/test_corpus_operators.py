@@ -207,10 +207,7 @@ def test_sorted_suffixes():
         assert suffixes.sorted_suffixes(data) == sorted(range(len(data)), key=lambda i: data[i:])
 
 
-def test_repeated_passages(spark):
-    source = random.Random(5)
-    base = words(source, 200)
-    texts = [*ODD_TEXTS, base, base, words(source, 30) + base[100:501] + words(source, 30), "ab" * 350, base[:399], base[50:450] * 2]
+def check_removed_passages(spark, texts):
     raw = [(t or "").encode() for t in texts]
     counts = Counter(b[p : p + 400] for b in raw for p in range(len(b) - 399))
     rows = repeated_passages.remove_repeated(make_documents(spark, texts)).orderBy("doc_id").collect()
@@ -222,6 +219,25 @@ def test_repeated_passages(spark):
         assert row.n_removed == gone.sum() and zlib.crc32(row.kept) == zlib.crc32(bytes(np.frombuffer(b, np.uint8)[~gone]))
 
 
+def test_repeated_passages(spark):
+    source = random.Random(5)
+    base = words(source, 200)
+    texts = [*ODD_TEXTS, base, base, words(source, 30) + base[100:501] + words(source, 30), "ab" * 350, base[:399], base[50:450] * 2]
+    check_removed_passages(spark, texts)
+
+
+@pytest.mark.parametrize("length", [300, 395])
+def test_passages_around_a_common_line(spark, length):
+    source = random.Random(length)
+    line = words(source, 100)[:length]
+    # The line itself is too short to be removed. Some surroundings occur again next to it.
+    around = [words(source, 40)[:200] for _ in range(700)]
+    texts = [around[i] + line + around[-i // 9] for i in range(700)] + [around[i][-100:] + line + around[-i // 9] for i in range(0, 700, 50)]
+    _, single = repeated_passages.group_stretches(make_documents(spark, texts), 400)
+    assert single.groupBy("anchor").count().agg(F.max("count")).first()[0] <= repeated_passages.CROWD
+    check_removed_passages(spark, texts)
+
+
 def test_rows_of_a_frequent_key_stay_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
